@@ -319,3 +319,26 @@ def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     s = stats(spark, data_dir)
     scores = rfm.rfm_quantile_scores(rfm.rank_rfm(rfm.rfm_base(s)))
     return build(read_shoppers(spark, data_dir), s, scores)
+
+
+# ---------------------------------------------------------------- raw export feed
+
+def _parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillwise.sources.feed import parse_feed_lines
+    from tillwise.sources.tables import read_purchase_feed
+    return parse_feed_lines(read_purchase_feed(spark, data_dir))
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillwise.sources import feed
+    return feed.feed_quarantine(_parsed_feed(spark, data_dir))
+
+
+def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillwise.sources import feed
+    return feed.feed_file_summary(_parsed_feed(spark, data_dir))
+
+
+def feed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillwise.sources import feed
+    return feed.feed_purchases(_parsed_feed(spark, data_dir))
