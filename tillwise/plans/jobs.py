@@ -176,3 +176,11 @@ def refresh_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
         batch = purchases.where(F.year("loaded_at") == year)
         master = refresh_master(spark, shoppers, batch, store, f"loaded_{year}")
     return master
+
+
+# ---------------------------------------------------------------- SQL reports
+
+def sql_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillwise.plans.sql_reports import run_sql_reports
+    return run_sql_reports(spark, read_shoppers(spark, data_dir), read_purchases(spark, data_dir),
+                           job_dir(spark, "sql_report_job", data_dir))

@@ -342,3 +342,32 @@ def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillwise.sources import feed
     return feed.feed_purchases(_parsed_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- approximate dashboards
+
+def approx_monthly_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillwise.operators import approx
+    return approx.approx_monthly_unique_buyers(priced(spark, data_dir))
+
+
+def approx_rfm_quartile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillwise.operators import approx
+    return approx.approx_rfm_quartile_edges(rfm.rfm_base(stats(spark, data_dir)))
+
+
+def approx_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillwise.operators import approx
+    return approx.approx_spend_percentiles(stats(spark, data_dir))
+
+
+# ---------------------------------------------------------------- predictions
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillwise.operators import models
+    return models.churn_prediction(priced(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillwise.operators import models
+    return models.revenue_forecast(revenue.monthly_revenue_series(priced(spark, data_dir)))
