@@ -18,8 +18,10 @@ MONEY = T.DecimalType(10, 2)
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """Keep one row per ``key``: the first in ``order`` (give descending columns for "latest").
 
-    Expressed as ``row_number() == 1`` so the optimizer inserts a partial group limit
-    before the shuffle on ``key``: each map task forwards at most one row per key.
+    Expressed as ``row_number() == 1`` over one shuffle on ``key``. Where keys repeat
+    often, Spark's partial group limit (on unless the session turns it off) forwards at
+    most one row per key from each map task; the library's session default turns it
+    off because delivered records repeat rarely.
     """
     keys = [key] if isinstance(key, str) else list(key)
     w = Window.partitionBy(*keys).orderBy(*order)

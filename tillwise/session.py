@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 # Defaults chosen for the workload: adaptive execution re-plans joins and coalesces
 # small shuffle partitions at run time; skew handling splits the hot customer's
 # partitions; UTC keeps calendar dates of timestamps independent of the host.
+# Keeping the latest record per key (``row_number() == 1``) is the most common window
+# here, and keys repeat for about 1% of records: a map-side group limit would sort
+# every row to drop that 1% before the shuffle, so it is turned off.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
