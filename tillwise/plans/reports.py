@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import cohorts, frequency, lifetime, quality, revenue, rfm, tiers
 from tillwise.operators.current import current_purchases, price_purchases
+from tillwise.operators.ranking import write_and_read
 from tillwise.sources.tables import (read_category_prices, read_purchases, read_shoppers)
 
 # ---------------------------------------------------------------- shared bases
@@ -30,6 +31,12 @@ def stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetime.customer_stats(priced(spark, data_dir))
 
 
+def stored_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer features written once below the checkpoint folder, for reports that read
+    them twice (directly and through the RFM ranks): one pass over purchases, not two."""
+    return write_and_read(stats(spark, data_dir), "customer-stats")
+
+
 def ranked_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rank_rfm(rfm.rfm_base(stats(spark, data_dir)))
 
@@ -236,7 +243,7 @@ def segment_by_loyalty_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = stats(spark, data_dir)
+    s = stored_stats(spark, data_dir)
     scores = rfm.rfm_quantile_scores(rfm.rank_rfm(rfm.rfm_base(s)))
     return rfm.segment_tier_crosstab(scores, tiers.spend_bins(s))
 
@@ -316,7 +323,7 @@ def arrival_lag_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillwise.operators.master import customer_master as build
-    s = stats(spark, data_dir)
+    s = stored_stats(spark, data_dir)
     scores = rfm.rfm_quantile_scores(rfm.rank_rfm(rfm.rfm_base(s)))
     return build(read_shoppers(spark, data_dir), s, scores)
 
