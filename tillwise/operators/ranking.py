@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.session import scratch_path
 
@@ -64,6 +65,38 @@ def with_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     return out.drop("_rid", "_pid", "_pos", "_off", "_n")
 
 
+# Common type of sort values ranked together: exact for whole numbers and for money.
+SORT_VALUE = T.DecimalType(38, 2)
+
+
+def with_ranks(df: DataFrame, key: str, orders: dict[str, Column], count_col: str | None = None,
+               num_partitions: int | None = None) -> DataFrame:
+    """Add one rank column per entry of ``orders`` (1..n by ascending sort value, ties by
+    ascending ``key``) from a single distributed sort, and optionally ``count_col`` (n).
+
+    ``key`` must be unique and non-null, and each sort value non-null and exact in
+    decimal(38,2); negate a column to rank it in descending order. ``df`` is written once
+    below the checkpoint folder. Its sort values are stacked into one narrow table of
+    (order, value, key) rows and ranked by :func:`with_rank` on (order, value, key), so
+    order i holds the ranks i*n + 1 .. (i+1)*n; the ranks are then gathered back per key.
+    """
+    names = list(orders)
+    stored = write_and_read(df, "rank-input")
+    stacked = stored.select(F.col(key).alias("_k"), F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_o"), orders[name].cast(SORT_VALUE).alias("_v")) for i, name in enumerate(names)])))
+    ranked = with_rank(stacked, [F.col("_o").asc(), F.col("_v").asc(), F.col("_k").asc()], "_r",
+                       count_col="_total", num_partitions=num_partitions)
+    n = F.expr(f"_total div {len(names)}")
+    rank = F.col("_r") - F.col("_o").cast("long") * n
+    gathered = ranked.groupBy("_k").agg(*[F.max(F.when(F.col("_o") == i, rank)).alias(name)
+                                          for i, name in enumerate(names)],
+                                        F.max(n).alias("_n"))
+    out = stored.join(gathered, stored[key] == gathered["_k"], "inner").drop("_k")
+    if count_col:
+        out = out.withColumnRenamed("_n", count_col)
+    return out.drop("_n")
+
+
 def ntile(rank: Column, n: Column, buckets: int = 4) -> Column:
     """SQL ``NTILE(buckets)`` from a 1-based rank and the row count: the first
     ``n mod buckets`` buckets hold one row more."""

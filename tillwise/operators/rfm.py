@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tillwise.functions.labels import SEGMENTS, ordinal, segment
 from tillwise.functions.numeric import exact, pct
-from tillwise.operators.ranking import ntile, with_rank
+from tillwise.operators.ranking import ntile, with_ranks
 
 MONEY_SUM = T.DecimalType(20, 2)
 SCORE_COLUMNS = ["customer_id", "Recency", "Frequency", "Monetary", "R", "F", "M", "RFM_Score", "Segment"]
@@ -38,11 +38,10 @@ def rfm_base(stats: DataFrame) -> DataFrame:
 
 def rank_rfm(base: DataFrame) -> DataFrame:
     """Add ``r_rank`` (recency descending), ``f_rank`` (frequency ascending), ``m_rank``
-    (spend ascending), all tie-broken by customer_id, and the population size ``n``."""
-    cid = F.col("customer_id").asc()
-    out = with_rank(base, [F.col("Recency").desc(), cid], "r_rank", count_col="n")
-    out = with_rank(out, [F.col("Frequency").asc(), cid], "f_rank")
-    return with_rank(out, [F.col("Monetary").asc(), cid], "m_rank")
+    (spend ascending), all tie-broken by customer_id, and the population size ``n``.
+    The three ranks come from one distributed sort of the stacked metrics."""
+    return with_ranks(base, "customer_id", {"r_rank": -F.col("Recency"), "f_rank": F.col("Frequency"),
+                                            "m_rank": F.col("Monetary")}, count_col="n")
 
 
 def _ascending_rank(metric: str):
