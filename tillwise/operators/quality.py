@@ -5,7 +5,7 @@ quarantine table and reviewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,11 +19,22 @@ def small_table(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def key_violations(purchases: DataFrame, current: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Repeated purchase ids, repeated or null shopper ids, and purchases naming no shopper."""
-    dup_tx = (purchases.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("num_rows"))
-              .where(F.col("num_rows") > 1)
-              .select(F.lit("duplicate_transaction_id").alias("rule"), F.col("transaction_id").alias("key"), "num_rows"))
+def key_violations(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Repeated purchase ids, repeated or null shopper ids, and current purchases naming no
+    shopper.
+
+    One window over ``transaction_id`` gives both each id's delivery count and its current
+    delivery (latest ``loaded_at``), so the purchases are shuffled once.
+    """
+    w = Window.partitionBy("transaction_id").orderBy(F.col("loaded_at").desc())
+    per_id = (purchases.select("transaction_id", "customer_id", "loaded_at")
+              .withColumn("_pick", F.row_number().over(w))
+              .withColumn("_n", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding,
+                                                                     Window.unboundedFollowing)))
+              .where(F.col("_pick") == 1))
+    dup_tx = (per_id.where(F.col("_n") > 1)
+              .select(F.lit("duplicate_transaction_id").alias("rule"), F.col("transaction_id").alias("key"),
+                      F.col("_n").alias("num_rows")))
     dup_cust = (shoppers.where(F.col("customer_id").isNotNull())
                 .groupBy("customer_id").agg(F.count(F.lit(1)).alias("num_rows"))
                 .where(F.col("num_rows") > 1)
@@ -31,7 +42,7 @@ def key_violations(purchases: DataFrame, current: DataFrame, shoppers: DataFrame
     null_cust = (shoppers.where(F.col("customer_id").isNull())
                  .agg(F.count(F.lit(1)).alias("num_rows")).where(F.col("num_rows") > 0)
                  .select(F.lit("null_customer_key").alias("rule"), F.lit(None).cast("string").alias("key"), "num_rows"))
-    per_customer = (current.where(F.col("customer_id").isNotNull())
+    per_customer = (per_id.where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id").agg(F.count(F.lit(1)).alias("num_rows")))
     orphans = (per_customer.join(shoppers.select("customer_id"), "customer_id", "left_anti")
                .select(F.lit("orphan_customer_id").alias("rule"), F.col("customer_id").alias("key"), "num_rows"))

@@ -64,8 +64,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = read_purchases(spark, data_dir)
-    return quality.key_violations(p, current_purchases(p), read_shoppers(spark, data_dir))
+    return quality.key_violations(read_purchases(spark, data_dir), read_shoppers(spark, data_dir))
 
 
 # ---------------------------------------------------------------- revenue
