@@ -51,7 +51,9 @@ def run_analysis(spark: SparkSession, shoppers: DataFrame, purchases: DataFrame,
     current = price_purchases(current_purchases(purchases)).persist(StorageLevel.MEMORY_AND_DISK)
     stats = lifetime.customer_stats(current).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        scores = rfm.rfm_quantile_scores(rfm.rank_rfm(rfm.rfm_base(stats)))
+        # The scores feed the master, their CSV export and the segment chart: stored once.
+        _write(rfm.rfm_quantile_scores(rfm.rank_rfm(rfm.rfm_base(stats))), f"{out_dir}/rfm_scores")
+        scores = spark.read.parquet(f"{out_dir}/rfm_scores")
         master = customer_master(shoppers, stats, scores)
         categories = [r[0] for r in category_prices.select("category").distinct().collect()]
         charts = {
@@ -65,10 +67,9 @@ def run_analysis(spark: SparkSession, shoppers: DataFrame, purchases: DataFrame,
             "region_category_matrix": revenue.region_category_matrix(current, shoppers, categories),
         }
         _write(master, f"{out_dir}/customer_master")
-        _write(scores, f"{out_dir}/rfm_scores")
         stored_master = spark.read.parquet(f"{out_dir}/customer_master")
         export_csv(stored_master, f"{out_dir}/csv/customer_master")
-        export_csv(spark.read.parquet(f"{out_dir}/rfm_scores"), f"{out_dir}/csv/rfm_scores")
+        export_csv(scores, f"{out_dir}/csv/rfm_scores")
         for name, df in charts.items():
             _write(df, f"{out_dir}/charts/{name}")
     finally:
