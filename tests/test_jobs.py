@@ -48,3 +48,15 @@ def test_exports_read_back_unchanged(spark, data_dir):
                      _rows(reports.customer_master(spark, data_dir)))
     assert_same_rows(_rows(jobs.export_rfm_scores(spark, data_dir)), _rows(reports.rfm_quantile_scores(spark, data_dir)))
     assert_same_rows(_rows(jobs.export_priced_purchases(spark, data_dir)), _rows(reports.priced(spark, data_dir)))
+
+
+def test_sql_report_job_saves_what_the_reports_compute(spark, data_dir):
+    from tillwise.plans.sql_reports import SQL_REPORTS
+    summary = {r.report: r for r in jobs.sql_report_job(spark, data_dir).collect()}
+    assert set(summary) == set(SQL_REPORTS)
+    for name, row in summary.items():
+        saved = spark.read.parquet(row.path)
+        want = getattr(reports, name)(spark, data_dir)
+        assert saved.columns == want.columns, name
+        assert row.num_rows == saved.count()
+        assert_same_rows(_rows(saved), _rows(want))
