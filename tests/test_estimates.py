@@ -73,7 +73,7 @@ def test_churn_model_ranks_held_out_customers(spark, sf):
     training = models.churn_training_set(priced).cache()
     train, held_out = training.randomSplit([0.7, 0.3], seed=17)
     model = models.fit_churn_model(train)
-    scored = model.transform(models._model_input(held_out))
+    scored = model.transform(models.model_input(held_out))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     # Recency alone separates churners well; the model must do clearly better than chance.
     assert auc > 0.7, auc

@@ -43,7 +43,8 @@ def churn_features(priced: DataFrame, as_of: Column) -> DataFrame:
                     F.log1p(F.greatest(F.coalesce(F.col("avg_order"), F.lit(0.0)), F.lit(0.0))).alias("log_avg_order")))
 
 
-def _model_input(features: DataFrame) -> DataFrame:
+def model_input(features: DataFrame) -> DataFrame:
+    """Churn features as the model reads them: recency and tenure as doubles under their names."""
     return (features.withColumn("recency_days", F.col("recency_days_f"))
             .withColumn("tenure_days", F.col("tenure_days_f")))
 
@@ -64,14 +65,14 @@ def fit_churn_model(training: DataFrame) -> PipelineModel:
     stages = [VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
               StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
               LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)]
-    return Pipeline(stages=stages).fit(_model_input(training))
+    return Pipeline(stages=stages).fit(model_input(training))
 
 
 def churn_prediction(priced: DataFrame, horizon_days: int = CHURN_HORIZON_DAYS) -> DataFrame:
     """Probability that each buying customer makes no kept purchase in the next ``horizon_days``."""
     model = fit_churn_model(churn_training_set(priced, horizon_days))
     current = churn_features(priced, snapshot_value(priced))
-    scored = model.transform(_model_input(current))
+    scored = model.transform(model_input(current))
     return scored.select(
         "customer_id", F.col("recency_days").cast("int").alias("recency_days"), "num_orders", "total_spend",
         vector_to_array(F.col("probability"))[1].alias("churn_probability"),
