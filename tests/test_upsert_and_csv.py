@@ -79,6 +79,18 @@ def test_untouched_buckets_are_not_rewritten(spark, out_dir):
     assert got == {**{f"k{i}": 0 for i in range(40)}, "k3": 5}
 
 
+def test_a_different_bucket_count_is_refused(spark, out_dir):
+    table = f"{out_dir}/t"
+    rows = spark.createDataFrame([(f"k{i}", 0) for i in range(40)], "k string, v int")
+    upsert.merge_latest(spark, table, rows, "k", [F.col("v").desc()], buckets=16, batch_id="a")
+    try:
+        upsert.merge_latest(spark, table, rows, "k", [F.col("v").desc()], buckets=4, batch_id="b")
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a merge with fewer buckets than the table must fail")
+
+
 AWKWARD = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("label", T.StringType()),
