@@ -204,8 +204,10 @@ class Encoder:
         return b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
 
 
-#: A Python worker serves many tasks, which share what it knows.
-_encoder = lru_cache(maxsize=1)(Encoder)
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes, pattern: str) -> Encoder:
+    """A Python worker serves many tasks, which share what it knows."""
+    return Encoder(ranks, pattern)
 
 
 def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",

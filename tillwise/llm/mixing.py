@@ -39,8 +39,9 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, max_rep
     before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0.0))
     level = ((F.sum("source_size").over(every) * F.lit(float(share)) - before("cap"))
              / (F.sum("weight").over(every) - before("weight")))
+    # Counting a source as full that is not lowers the level: the highest one holds.
     filled = full.withColumn("level", F.greatest(level, F.lit(0.0))).withColumn(
-        "level", F.min(F.when(F.col("cap") >= F.col("level") * F.col("weight"), F.col("level"))).over(every))
+        "level", F.max(F.when(F.col("cap") >= F.col("level") * F.col("weight"), F.col("level"))).over(every))
     return filled.select("source", "source_size", "source_rows", F.least(
         "cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target"))
 
