@@ -71,10 +71,12 @@ def test_nearest_vectors_are_found_and_ties_go_to_smaller_ids(spark):
 
 def test_later_copies_of_a_passage_go_and_other_lines_stay(spark):
     shared = "\n".join(prose(50 + i, 15) for i in range(5))
-    rows = [(1, f"first\n{shared}\nend", "a"), (2, f"other\n{shared}\nlast", "a"), (3, prose(9, 80), "a"), (4, None, "a")]
+    rows = [(1, f"first\n{shared}\nend", "a"), (2, f"other\n{shared}\nlast", "a"), (3, prose(9, 80), "a"), (4, None, "a"),
+            (5, "\n".join([prose(8, 60)] * 3), "a")]
     got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(table(spark, rows)).collect()}
     assert got[1]["text"] == rows[0][1] and got[2]["text"] == "other\nlast" and got[2]["n_chars"] == 10
     assert got[3]["text"] == rows[2][1] and got[4]["text"] is None and got[2]["row"] == "kept"
+    assert got[5]["text"] == prose(8, 60)
 
 
 def test_languages_of_unseen_texts(spark):

@@ -38,40 +38,60 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "text_hash", "hashes", "counts"])
 
 
-def windows(counts: np.ndarray, min_words: int) -> np.ndarray:
-    """(first, last) line of the shortest runs of at least ``min_words`` words: one per
+def windows(counts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last lines of the shortest runs of at least ``min_words`` words: one per
     line that can start such a run and one per line that can end it, without repeats."""
     before = np.r_[0, np.cumsum(counts, dtype=np.int64)]
+    if before[-1] < min_words:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     last = np.searchsorted(before, before[:-1] + min_words) - 1
     first = np.searchsorted(before, before[1:] - min_words, side="right") - 1
-    line = np.arange(len(counts))
-    pairs = np.r_[np.c_[line, last][last < len(counts)], np.c_[first, line][first >= 0]]
-    return np.unique(pairs, axis=0)
+    size, line = len(counts), np.arange(len(counts))
+    runs = np.unique(np.r_[(line * size + last)[last < size], (first * size + line)[first >= 0]])
+    return runs // size, runs % size
 
 
-def selected(hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """Positions of the smallest hash of each run; the first of equal ones."""
-    return np.unique(np.array([a + int(np.argmin(hashes[a:b + 1])) for a, b in runs.tolist()], np.int64))
+def selected(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The smallest hash of each run, without repeats."""
+    if not len(first):
+        return hashes[:0]
+    # Every second slice, between a run's first line and the line after its last, is a run.
+    ends = np.c_[first, last + 1].ravel()
+    return np.unique(np.minimum.reduceat(np.r_[hashes, hashes[-1]], ends)[::2])
+
+
+def _rows(docs: pd.DataFrame, sizes: list[int], **columns: np.ndarray | list) -> pd.DataFrame:
+    """``sizes`` rows for each document, with its key."""
+    key = docs[["id", "text_hash"]].loc[docs.index.repeat(sizes)].reset_index(drop=True)
+    return key.assign(**columns)
 
 
 def _select(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
     for docs in batches:
-        for row in docs.itertuples(index=False):
-            heads = np.frombuffer(row.hashes, "<i8")[::2]
-            at = selected(heads, windows(np.frombuffer(row.counts, np.int32), min_words))
-            if len(at):
-                yield pd.DataFrame({"id": row.id, "text_hash": row.text_hash, "anchor": heads[at]})
+        found, times = [], []
+        for hashes, counts in zip(docs["hashes"], docs["counts"]):
+            heads = np.frombuffer(hashes, "<i8")[::2]
+            found.append(selected(heads, *windows(np.frombuffer(counts, np.int32), min_words)))
+            # A run may come back within its own text.
+            order = np.sort(heads)
+            times.append(np.searchsorted(order, found[-1], side="right") - np.searchsorted(order, found[-1]))
+        if found:
+            yield _rows(docs, [len(x) for x in found], anchor=np.concatenate(found), times=np.concatenate(times))
 
 
 def _extend(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
     for docs in batches:
-        for row in docs.itertuples(index=False):
-            runs = windows(np.frombuffer(row.counts, np.int32), min_words)
-            shared = np.flatnonzero(np.isin(np.frombuffer(row.hashes, "<i8")[::2], row.anchors))
-            runs = runs[np.searchsorted(shared, runs[:, 0]) < np.searchsorted(shared, runs[:, 1], side="right")]
-            yield pd.DataFrame({
-                "id": row.id, "text_hash": row.text_hash, "first": runs[:, 0], "last": runs[:, 1],
-                "run": [xxhash.xxh3_128_digest(row.hashes[_HASH * a:_HASH * (b + 1)]) for a, b in runs.tolist()]})
+        firsts, lasts, runs = [], [], []
+        for hashes, counts, anchors in zip(docs["hashes"], docs["counts"], docs["anchors"]):
+            first, last = windows(np.frombuffer(counts, np.int32), min_words)
+            shared = np.r_[0, np.cumsum(np.isin(np.frombuffer(hashes, "<i8")[::2], anchors))]
+            held = shared[last + 1] > shared[first]
+            firsts.append(first[held])
+            lasts.append(last[held])
+            runs += [xxhash.xxh3_128_digest(hashes[_HASH * a:_HASH * (b + 1)])
+                     for a, b in zip(firsts[-1].tolist(), lasts[-1].tolist())]
+        if firsts:
+            yield _rows(docs, [len(x) for x in firsts], first=np.concatenate(firsts), last=np.concatenate(lasts), run=runs)
 
 
 @F.udf(T.StringType(), useArrow=True)
@@ -97,9 +117,9 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     key = [rows.schema["id"], T.StructField("text_hash", T.LongType())]
     outline = write_and_read(rows.where(F.col("text").isNotNull()).mapInArrow(_outline, T.StructType(
         [*key, T.StructField("hashes", T.BinaryType()), T.StructField("counts", T.BinaryType())])), "lines")
-    anchors = outline.mapInPandas(lambda b: _select(b, min_words), T.StructType(
-        [*key, T.StructField("anchor", T.LongType())]))
-    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    anchors = write_and_read(outline.mapInPandas(lambda b: _select(b, min_words), T.StructType(
+        [*key, T.StructField("anchor", T.LongType()), T.StructField("times", T.LongType())])), "anchors")
+    shared = anchors.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
     # A document's own anchors: as many as it has lines at most.
     found = (anchors.join(shared, "anchor").groupBy("id", "text_hash")
                     .agg(F.collect_set("anchor").alias("anchors"))
