@@ -45,7 +45,7 @@ def test_merge_matches_latest_record_per_key(spark, out_dir):
     batches = [rows[0:100], rows[100:150], rows[150:320], rows[320:]]
     table = f"{out_dir}/current"
     for i, b in enumerate(batches):
-        result = merge_purchase_batch(spark, table, spark.createDataFrame(b, PURCHASE_SCHEMA), batch_id=f"b{i}")
+        result = merge_purchase_batch(spark, table, spark.createDataFrame(b, PURCHASE_SCHEMA))
         seen = [r for bb in batches[: i + 1] for r in bb]
         got = {r.transaction_id: tuple(r) for r in result.collect()}
         assert got == _latest(seen)
@@ -56,10 +56,10 @@ def test_replaying_a_batch_changes_nothing(spark, out_dir):
     table = f"{out_dir}/current"
     first = spark.createDataFrame(rows[:120], PURCHASE_SCHEMA)
     second = spark.createDataFrame(rows[120:], PURCHASE_SCHEMA)
-    merge_purchase_batch(spark, table, first, batch_id="one")
-    once = sorted(tuple(r) for r in merge_purchase_batch(spark, table, second, batch_id="two").collect())
-    again = sorted(tuple(r) for r in merge_purchase_batch(spark, table, second, batch_id="two").collect())
-    fresh_id = sorted(tuple(r) for r in merge_purchase_batch(spark, table, second, batch_id="three").collect())
+    merge_purchase_batch(spark, table, first)
+    once = sorted(tuple(r) for r in merge_purchase_batch(spark, table, second).collect())
+    again = sorted(tuple(r) for r in merge_purchase_batch(spark, table, second).collect())
+    fresh_id = sorted(tuple(r) for r in merge_purchase_batch(spark, table, second).collect())
     assert once == again == fresh_id == sorted(_latest(rows).values())
 
 
@@ -67,11 +67,11 @@ def test_untouched_buckets_are_not_rewritten(spark, out_dir):
     table = f"{out_dir}/t"
     schema = "k string, v int"
     upsert.merge_latest(spark, table, spark.createDataFrame([(f"k{i}", 0) for i in range(40)], schema),
-                        "k", [F.col("v").desc()], buckets=8, batch_id="a")
+                        "k", [F.col("v").desc()], buckets=8)
     buckets = {r[0] for r in spark.read.parquet(table).select(upsert.BUCKET).distinct().collect()}
     before = {b: sorted(tuple(r) for r in spark.read.parquet(f"{table}/{upsert.BUCKET}={b}").collect()) for b in buckets}
     touched = spark.createDataFrame([("k3", 5)], schema)
-    upsert.merge_latest(spark, table, touched, "k", [F.col("v").desc()], buckets=8, batch_id="b")
+    upsert.merge_latest(spark, table, touched, "k", [F.col("v").desc()], buckets=8)
     hit = spark.range(1).select(upsert.key_bucket(F.lit("k3"), 8)).first()[0]
     for b in buckets - {hit}:
         assert sorted(tuple(r) for r in spark.read.parquet(f"{table}/{upsert.BUCKET}={b}").collect()) == before[b]
@@ -82,9 +82,9 @@ def test_untouched_buckets_are_not_rewritten(spark, out_dir):
 def test_a_different_bucket_count_is_refused(spark, out_dir):
     table = f"{out_dir}/t"
     rows = spark.createDataFrame([(f"k{i}", 0) for i in range(40)], "k string, v int")
-    upsert.merge_latest(spark, table, rows, "k", [F.col("v").desc()], buckets=16, batch_id="a")
+    upsert.merge_latest(spark, table, rows, "k", [F.col("v").desc()], buckets=16)
     try:
-        upsert.merge_latest(spark, table, rows, "k", [F.col("v").desc()], buckets=4, batch_id="b")
+        upsert.merge_latest(spark, table, rows, "k", [F.col("v").desc()], buckets=4)
     except ValueError:
         pass
     else:

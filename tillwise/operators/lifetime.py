@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tillwise.functions.numeric import exact, half_even, mean_half_up, pct
 from tillwise.operators.current import kept
+from tillwise.operators.ranking import write_and_read
 
 MONEY_SUM = T.DecimalType(20, 2)
 STATS_COLUMNS = ["customer_id", "total_spend", "num_orders", "avg_order", "first_order",
@@ -42,14 +43,24 @@ def customer_stats(priced: DataFrame, snapshot: Column | None = None) -> DataFra
     ``freq_yr = num_orders / (tenure_days / 365)``: a one-order customer counts as 365
     orders a year. ``snapshot`` defaults to the latest date over ``priced``.
     """
-    snap = snapshot if snapshot is not None else snapshot_value(priced)
-    g = (kept(priced).where(F.col("customer_id").isNotNull())
-         .groupBy("customer_id")
-         .agg(F.sum("net_amount").alias("_net"),
-              F.count(F.lit(1)).alias("num_orders"),
-              F.count("net_amount").alias("_net_n"),
-              F.min("transaction_date").alias("first_order"),
-              F.max("transaction_date").alias("last_order")))
+    features = [F.sum("net_amount").alias("_net"),
+                F.count("_kept").alias("num_orders"),
+                F.count("net_amount").alias("_net_n"),
+                F.min("transaction_date").alias("first_order"),
+                F.max("transaction_date").alias("last_order")]
+    if snapshot is not None:
+        g = kept(priced).withColumn("_kept", F.lit(1)).groupBy("customer_id").agg(*features)
+        snap = snapshot
+    else:
+        # One pass over the purchases: returns and guests count for the snapshot only. The
+        # snapshot is then read from the stored customer table.
+        is_kept = F.col("returned") == 0
+        rows = priced.select("customer_id", F.col("transaction_date").alias("_any_date"), F.when(is_kept, 1).alias("_kept"),
+                             *[F.when(is_kept, F.col(c)).alias(c) for c in ("net_amount", "transaction_date")])
+        stored = write_and_read(rows.groupBy("customer_id").agg(*features, F.max("_any_date").alias("_latest")), "customers")
+        snap = stored.agg(F.max("_latest")).scalar()
+        g = stored.where(F.col("num_orders") > 0)
+    g = g.where(F.col("customer_id").isNotNull())
     tenure = _tenure(F.col("first_order"), F.col("last_order"))
     return g.select(
         "customer_id",

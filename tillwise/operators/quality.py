@@ -13,12 +13,6 @@ from tillwise.functions.labels import CHANNELS, GENDERS, LOYALTY_TIERS, REGIONS
 from tillwise.functions.numeric import month_label, utc_date
 
 
-def small_table(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast-hint ``df`` when it has at most ``max_rows`` rows; otherwise leave it to a
-    shuffled join. Used for reference tables such as category prices."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def key_violations(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Repeated purchase ids, repeated or null shopper ids, and current purchases naming no
     shopper.
@@ -64,7 +58,7 @@ def _rules(key: str, checks: list[tuple[str, F.Column]], df: DataFrame) -> DataF
 
 def purchase_value_checks(current: DataFrame, category_prices: DataFrame) -> DataFrame:
     """(transaction_id, rule) per current purchase and broken value rule; exact comparisons."""
-    cats = small_table(category_prices.select(F.col("category").alias("_known_category")).distinct())
+    cats = (category_prices.select(F.col("category").alias("_known_category")).distinct())
     j = current.join(cats, F.col("category") == F.col("_known_category"), "left")
     missing = F.lit(False)
     for c in ("transaction_date", "category", "quantity", "unit_price", "discount", "channel", "returned"):
@@ -83,7 +77,7 @@ def purchase_value_checks(current: DataFrame, category_prices: DataFrame) -> Dat
 
 def price_outliers(current: DataFrame, category_prices: DataFrame) -> DataFrame:
     """Current purchases priced outside their category's plausible range."""
-    prices = small_table(category_prices.select(F.col("category").alias("_cat"), "min_price", "max_price", "valid_from"))
+    prices = (category_prices.select(F.col("category").alias("_cat"), "min_price", "max_price", "valid_from"))
     j = current.join(prices, (F.col("category") == F.col("_cat"))
                      & (F.col("transaction_date") >= F.col("valid_from")), "inner")
     side = (F.when(F.col("unit_price") < F.col("min_price"), F.lit("below"))
@@ -115,7 +109,7 @@ def _variants(values: DataFrame, column_name: str, known: DataFrame) -> DataFram
     exact = known.select(F.col("known").alias("_exact"))
     return (counts.where(F.col("value").isNotNull())
             .join(exact, F.col("value") == F.col("_exact"), "left_anti")
-            .join(F.broadcast(k), F.lower(F.trim(F.col("value"))) == F.col("_norm"), "inner")
+            .join(k, F.lower(F.trim(F.col("value"))) == F.col("_norm"), "inner")
             .select(F.lit(column_name).alias("column_name"), "value", "canonical", "num_rows"))
 
 
@@ -123,7 +117,7 @@ def text_variant_report(current: DataFrame, shoppers: DataFrame, category_prices
     """Category, channel and region spellings that differ from a known value only in case
     or surrounding spaces, with row counts."""
     spark = current.sparkSession
-    cats = small_table(category_prices.select(F.col("category").alias("known")).distinct())
+    cats = (category_prices.select(F.col("category").alias("known")).distinct())
     channels = spark.createDataFrame([(c,) for c in CHANNELS], "known string")
     regions = spark.createDataFrame([(r,) for r in REGIONS], "known string")
     return (_variants(current.select(F.col("category").alias("v")), "category", cats)

@@ -137,28 +137,26 @@ def ingest_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 PURCHASE_COLUMNS = [f.name for f in PURCHASE_SCHEMA.fields]
 
 
-def merge_purchase_batch(spark: SparkSession, table_path: str, batch: DataFrame,
-                         batch_id: str | None = None) -> DataFrame:
+def merge_purchase_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
     """Upsert one batch of delivered purchase records into the current-purchases table."""
     return upsert.merge_latest(spark, table_path, batch.select(*PURCHASE_COLUMNS), "transaction_id",
-                               [F.col("loaded_at").desc()], batch_id=batch_id).select(*PURCHASE_COLUMNS)
+                               [F.col("loaded_at").desc()]).select(*PURCHASE_COLUMNS)
 
 
 def merge_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every delivered purchase record into the stored current-purchases table."""
     table = f"{job_dir(spark, 'merge_purchases', data_dir)}/current_purchases"
-    return merge_purchase_batch(spark, table, read_purchases(spark, data_dir), batch_id="all")
+    return merge_purchase_batch(spark, table, read_purchases(spark, data_dir))
 
 
-def refresh_master(spark: SparkSession, shoppers: DataFrame, batch: DataFrame, store_dir: str,
-                   batch_id: str) -> DataFrame:
+def refresh_master(spark: SparkSession, shoppers: DataFrame, batch: DataFrame, store_dir: str) -> DataFrame:
     """Load one purchase batch and rebuild the stored customer master from all data so far.
 
     The current-purchases table is upserted incrementally; the master is recomputed
     from it (the snapshot date and the RFM quartiles are global, so any batch can move
     every customer) and replaces the stored master.
     """
-    current = merge_purchase_batch(spark, f"{store_dir}/current_purchases", batch, batch_id)
+    current = merge_purchase_batch(spark, f"{store_dir}/current_purchases", batch)
     stats = lifetime.customer_stats(price_purchases(current))
     scores = rfm.rfm_quantile_scores(rfm.rank_rfm(rfm.rfm_base(stats)))
     master_path = f"{store_dir}/customer_master"
@@ -175,7 +173,7 @@ def refresh_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     master = None
     for year in years:
         batch = purchases.where(F.year("loaded_at") == year)
-        master = refresh_master(spark, shoppers, batch, store, f"loaded_{year}")
+        master = refresh_master(spark, shoppers, batch, store)
     return master
 
 

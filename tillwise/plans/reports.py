@@ -98,7 +98,8 @@ def region_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.region_category_matrix(priced(spark, data_dir), read_shoppers(spark, data_dir))
+    categories = [r[0] for r in read_category_prices(spark, data_dir).select("category").distinct().collect()]
+    return revenue.region_category_matrix(priced(spark, data_dir), read_shoppers(spark, data_dir), categories)
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +281,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.monthly_new_vs_returning(cohorts.customer_months(priced(spark, data_dir)))
+    return cohorts.monthly_new_vs_returning(cohorts.customer_months(priced(spark, data_dir), guests=True))
 
 
 def inter_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,8 +294,17 @@ def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data quality
 
+def _quarantined(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    from tillwise.plans.jobs import job_dir
+    path = f"{job_dir(rows.sparkSession, name, data_dir)}/quarantine"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def purchase_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.purchase_value_checks(current(spark, data_dir), read_category_prices(spark, data_dir))
+    """Flagged purchases, stored as a quarantine table and read back."""
+    return _quarantined(quality.purchase_value_checks(current(spark, data_dir), read_category_prices(spark, data_dir)),
+                        data_dir, "purchase_value_checks")
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +347,7 @@ def _parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillwise.sources import feed
-    return feed.feed_quarantine(_parsed_feed(spark, data_dir))
+    return _quarantined(feed.feed_quarantine(_parsed_feed(spark, data_dir)), data_dir, "feed_quarantine")
 
 
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:

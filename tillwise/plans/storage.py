@@ -18,8 +18,26 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if committed(spark, path) else None
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match ``pattern``, in name order."""
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(jpath)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(jpath).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself in this run."""
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
