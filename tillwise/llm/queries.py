@@ -73,18 +73,20 @@ def edited_fingerprints(spark, data_dir: str) -> DataFrame:
     Rows that share a doc_id have the same next document; of several with one id the text
     that sorts first is taken. Rows without an id come first.
     """
+    # Both joins below read the same two columns, so the texts are shuffled once.
+    no_id = F.lit(-(1 << 63))
     docs = _table(spark, data_dir, "documents").select(
-        F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        F.coalesce("doc_id", no_id).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     quarter = F.floor(F.length("text") / 4).cast("int")
     needed = docs.groupBy("id").agg(F.max(quarter).alias("need"))
     ranked = write_and_read(with_rank(needed, [F.col("id")], count_col="n"), "order")
     after = ranked.select(F.col("id").alias("previous"), "need", (F.col("rank") % F.col("n") + 1).alias("rank"))
     order = write_and_read(ranked.select("id", "rank").join(after, "rank").select("id", "previous", "need"), "next")
-    starts = (docs.join(order, "id").select("previous", F.expr("left(text, need)").alias("start"), "text")
+    starts = (docs.join(order, "id").select("previous", F.left("text", F.col("need")).alias("start"))
               .groupBy("previous").agg(F.min("start").alias("start")))
-    edited = F.concat(F.expr("left(text, length(text) - quarter)"), F.expr("left(start, quarter)"))
-    both = (docs.withColumn("quarter", quarter).join(starts, docs["id"] == starts["previous"])
-            .select("id", "doc_id", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited")))
+    edited = F.concat(F.left("text", F.length("text") - quarter), F.left("start", quarter))
+    both = (docs.join(starts, docs["id"] == starts["previous"])
+            .select("id", F.nullif("id", no_id).alias("doc_id"), F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited")))
     signed = minhash.add_fingerprints(both, "text", fingerprint_col="fingerprint")
     signed = minhash.add_fingerprints(signed, "edited", fingerprint_col="edited_fingerprint").select(
         "id", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint")
