@@ -1,10 +1,10 @@
 """Approximate reports within their stated error of the exact answers, the churn model's
-accuracy on customers it was not trained on, and the forecast against a direct
-computation from the monthly series."""
+accuracy on customers it was not trained on, and the forecast on short and long histories
+and on months held out from it."""
 
 from __future__ import annotations
 
-import math
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root, duck
-from tillwise.operators import approx, lifetime, models, revenue, rfm
+from tillwise.operators import approx, lifetime, models, rfm
 from tillwise.plans import reports
 
 
@@ -89,32 +89,35 @@ def test_churn_prediction_scores_every_buying_customer(spark, sf):
     assert bad == 0
 
 
-def test_revenue_forecast_matches_direct_computation(spark, sf):
-    series = revenue.monthly_revenue_series(reports.priced(spark, sf))
-    hist = [(r.month, r.net_amount) for r in series.collect()]
-    got = [tuple(r) for r in models.revenue_forecast(series, horizon=6).collect()]
-
-    def idx(m):
-        return int(m[:4]) * 12 + int(m[5:7]) - 1
-
-    last = max(idx(m) for m, _ in hist)
-    by_idx = {idx(m): v for m, v in hist}
-    recent = sum(v for i, v in by_idx.items() if i > last - 12)
-    prior = [v for i, v in by_idx.items() if last - 24 < i <= last - 12]
-    growth = float(recent) / float(sum(prior)) if len(prior) == 12 and sum(prior) != 0 else None
-    mean3 = float(sum(v for i, v in by_idx.items() if i > last - 3)) / sum(1 for i in by_idx if i > last - 3)
-    want = []
-    for step in range(1, 7):
-        basis = last - 12 + step
-        if basis not in by_idx:
-            continue
-        y, m = divmod(basis + 12, 12)
-        value = float(by_idx[basis]) * growth if growth is not None else mean3
-        bm = f"{basis // 12:04d}-{basis % 12 + 1:02d}"
-        want.append((f"{y:04d}-{m + 1:02d}", step, Decimal(str(round(value, 2))).quantize(Decimal("0.01")),
-                     bm if growth is not None else None, growth))
-    assert len(got) == len(want)
-    for g, w in zip(got, want):
-        assert g[:2] == w[:2] and g[3] == w[3]
-        assert abs(g[2] - w[2]) <= Decimal("0.01")
-        assert (g[4] is None) == (w[4] is None) and (w[4] is None or math.isclose(g[4], w[4], rel_tol=1e-12))
+def _series(spark, values: list[float]):
+    """A monthly series from January 2020 on, made up for the test."""
+    rows = [(f"{2020 + i // 12}-{i % 12 + 1:02d}", Decimal(str(v)), dt.date(2020 + i // 12, i % 12 + 1, 1))
+            for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "month string, net_amount decimal(20,2), month_dt date")
+
+
+def test_forecast_covers_every_month_for_any_history(spark):
+    short = models.revenue_forecast(_series(spark, [100]), 6).collect()
+    assert [(r.month, r.months_ahead) for r in short] == [(f"2020-{m:02d}", m - 1) for m in range(2, 8)]
+    assert {r.forecast_net_revenue for r in short} == {Decimal("100.00")}
+    half = models.revenue_forecast(_series(spark, [10, 20, 30, 40, 50, 60]), 8).collect()
+    # No July to December is known: the mean stands in; January and February repeat.
+    assert [float(r.forecast_net_revenue) for r in half] == [35.0] * 6 + [10.0, 20.0]
+    year = models.revenue_forecast(_series(spark, [*range(1, 14)]), 6).collect()
+    assert [float(r.forecast_net_revenue) for r in year] == [2.0, 3.0, 4.0, 5.0, 6.0, 7.0]
+    assert models.revenue_forecast(_series(spark, [1]).where("false"), 6).count() == 0
+
+
+def test_forecast_scales_by_yearly_growth(spark):
+    first = [100, 200, 300, 400, 500, 600, 700, 800, 900, 1000, 1100, 1200]
+    rows = models.revenue_forecast(_series(spark, first + [2 * v for v in first]), 14).collect()
+    assert [float(r.forecast_net_revenue) for r in rows] == [4.0 * v for v in first] + [800.0, 1600.0]
+    assert rows[0].basis_month == "2021-01" and rows[0].growth == 2.0
+
+
+def test_forecast_error_on_the_last_six_months(spark, sf):
+    exact = models.forecast_error(_series(spark, [5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15, 16] * 3)).collect()
+    assert [r.error_pct for r in exact] == [0.0] * 6
+    months = reports.revenue_forecast_error(spark, sf).collect()
+    error = sum(r.error_pct for r in months) / len(months)
+    assert len(months) == 6 and error < 50, f"mean absolute percentage error {error:.1f}"

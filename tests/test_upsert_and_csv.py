@@ -122,3 +122,15 @@ def test_csv_round_trip_is_exact(spark, out_dir):
     # A second export replaces the first instead of adding to it.
     export_csv(df.where(F.col("id") == "a"), path)
     assert [r.id for r in read_csv(spark, path, AWKWARD).collect()] == ["a"]
+
+
+def test_csv_quotes_padded_fields_and_repeats_the_header(spark, out_dir):
+    rows = [("Toys ", 1), (" x", 2), ("a b", 3), ("", 4), (None, 5), ("é,", 6)]
+    df = spark.createDataFrame(rows, "label string, n int").repartition(3)
+    export_csv(df, f"{out_dir}/padded")
+    files = [f.value.split("\n") for f in spark.read.text(f"{out_dir}/padded", wholetext=True).collect()]
+    assert all(lines[0] == "label,n" for lines in files)
+    assert sorted(x for lines in files for x in lines[1:] if x) == sorted(
+        ['"Toys ",1', '" x",2', "a b,3", '"",4', ",5", '"é,",6'])
+    back = read_csv(spark, f"{out_dir}/padded", df.schema)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows

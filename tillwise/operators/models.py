@@ -7,8 +7,8 @@ customer's current features. It is Spark ML logistic regression, trained and app
 on the cluster.
 
 Forecast: a seasonal naive forecast with trend. Each coming month repeats the same
-month one year earlier, scaled by the growth of the last twelve months over the twelve
-before; with less than two years of history the recent monthly mean is used.
+month one year earlier, or the mean of the last year where that month has no revenue,
+scaled by the growth of the last twelve months over the twelve before once both are known.
 """
 
 from __future__ import annotations
@@ -84,28 +84,43 @@ def _month_index(m: Column) -> Column:
 
 
 def revenue_forecast(series: DataFrame, horizon: int = 6) -> DataFrame:
-    """Forecast kept net revenue for the ``horizon`` months after the last month of ``series``.
+    """Forecast kept net revenue for each of the ``horizon`` months after the last month of ``series``.
 
     ``series`` is the monthly revenue series (month, net_amount, month_dt); it has one
     row per month, so every step here runs over a table bounded by the calendar span.
+    ``basis_month`` is null where the mean of the last year stands in for a missing month,
+    and ``growth`` is null where the history is too short to tell it. No history, no rows.
     """
-    s = series.select(F.col("month_dt"), F.col("net_amount").cast(T.DecimalType(22, 2)).alias("v"),
-                      _month_index(F.col("month_dt")).alias("i"))
-    last = s.agg(F.max("i")).scalar()
-    recent = s.where(F.col("i") > last - 12).agg(F.sum("v")).scalar()
-    prior = s.where((F.col("i") <= last - 12) & (F.col("i") > last - 24)).agg(F.sum("v"), F.count("v"))
-    prior_sum = prior.select(F.col("sum(v)")).scalar()
-    prior_n = prior.select(F.col("count(v)")).scalar()
-    recent_mean = s.where(F.col("i") > last - 3).agg(F.avg("v")).scalar()
-    growth = F.when(prior_n == 12, F.try_divide(recent.cast("double"), prior_sum.cast("double")))
-    ahead = (s.where(F.col("i") > last - 12)
-             .select(F.add_months(F.col("month_dt"), 12).alias("month_dt"),
-                     F.date_format(F.col("month_dt"), "yyyy-MM").alias("basis_month"), "v",
-                     (F.col("i") + 12 - last).alias("step"))
-             .where(F.col("step") <= horizon))
-    value = F.when(growth.isNotNull(), F.col("v").cast("double") * growth).otherwise(recent_mean.cast("double"))
-    return ahead.select(F.date_format("month_dt", "yyyy-MM").alias("month"),
-                        F.col("step").cast("int").alias("months_ahead"),
-                        F.round(value, 2).cast(T.DecimalType(20, 2)).alias("forecast_net_revenue"),
-                        F.when(growth.isNotNull(), F.col("basis_month")).alias("basis_month"),
-                        growth.alias("growth")).orderBy("month")
+    s = series.where(F.col("month_dt").isNotNull()).select(
+        F.col("month_dt"), F.col("net_amount").cast("double").alias("v"), _month_index(F.col("month_dt")).alias("i"))
+    dated = (s.withColumn("last", s.agg(F.max("i")).scalar())
+             .withColumn("last_month", s.agg(F.max("month_dt")).scalar()))
+    in_year = lambda back: (F.col("i") <= F.col("last") - 12 * back) & (F.col("i") > F.col("last") - 12 * (back + 1))
+    total = lambda back: F.sum(F.when(in_year(back), F.col("v")))
+    known = lambda back: F.count(F.when(in_year(back), F.col("v")))
+    levels = dated.groupBy("last", "last_month").agg(
+        F.avg(F.when(in_year(0), F.col("v"))).alias("mean"),
+        F.when((known(0) == 12) & (known(1) == 12), F.try_divide(total(0), total(1))).alias("growth"))
+    years = F.ceil(F.col("months_ahead") / 12)
+    ahead = (levels.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+             .withColumn("basis", F.col("last") + F.col("months_ahead") - 12 * years))
+    value = F.coalesce(F.col("v"), F.col("mean")) * F.pow(F.coalesce("growth", F.lit(1.0)), years)
+    return (ahead.join(s, ahead["basis"] == s["i"], "left")
+            .select(F.date_format(F.add_months("last_month", F.col("months_ahead")), "yyyy-MM").alias("month"),
+                    "months_ahead", F.round(value, 2).cast(T.DecimalType(20, 2)).alias("forecast_net_revenue"),
+                    F.date_format("month_dt", "yyyy-MM").alias("basis_month"), "growth").orderBy("month"))
+
+
+def forecast_error(series: DataFrame, months: int = 6) -> DataFrame:
+    """How far the forecast would have been off over the last ``months`` months of ``series``.
+
+    The forecast is made from the months before them. One row per held-out month with its
+    actual and forecast revenue and the error in percent of the actual one, null if that is 0.
+    """
+    held_out = F.col("month_dt") > F.add_months(series.agg(F.max("month_dt")).scalar(), -months)
+    made = revenue_forecast(series.where(~held_out), months).select("month", "forecast_net_revenue")
+    off = F.abs(F.col("forecast_net_revenue") - F.col("net_amount")).cast("double")
+    return (series.where(held_out).select("month", "net_amount").join(made, "month")
+            .select("month", F.col("net_amount").alias("actual_net_revenue"), "forecast_net_revenue",
+                    F.round(F.try_divide(off * 100, F.abs("net_amount").cast("double")), 2).alias("error_pct"))
+            .orderBy("month"))

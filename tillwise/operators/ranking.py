@@ -116,10 +116,7 @@ def group_medians(df: DataFrame, group: str, value: str, key: str, out_col: str
     ranked = with_rank(base, [F.col(group).asc_nulls_first(), F.col(value).asc(), F.col(key).asc()], "_gr")
     bounds = (ranked.groupBy(F.col(group).alias("_g"))
               .agg(F.min("_gr").alias("_start"), F.count(F.lit(1)).alias("_gn")))
-    # One row per group: joined back on the (null-safe) group key.
-    pos = ranked.join(bounds, F.col(group).eqNullSafe(F.col("_g"))).drop("_g")
-    pos = pos.withColumn("_p", F.col("_gr") - F.col("_start") + 1)
-    lo = F.floor((F.col("_gn") + 1) / 2)
-    hi = F.floor((F.col("_gn") + 2) / 2)
-    middle = pos.where((F.col("_p") == lo) | (F.col("_p") == hi))
-    return middle.groupBy(group).agg(F.avg(value).alias(out_col))
+    # The one or two middle ranks of each group: joined on the unique rank, not the group.
+    middle = bounds.select(F.explode(F.array_distinct(F.array(
+        F.col("_start") + F.floor((F.col("_gn") - 1) / 2), F.col("_start") + F.floor(F.col("_gn") / 2)))).alias("_gr"))
+    return ranked.join(middle, "_gr").groupBy(group).agg(F.avg(value).alias(out_col))

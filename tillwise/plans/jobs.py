@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,8 @@ from tillwise.operators import frequency, lifetime, revenue, rfm, tiers
 from tillwise.operators.current import current_purchases, price_purchases
 from tillwise.operators.master import customer_master
 from tillwise.plans import upsert
-from tillwise.session import output_root
+from tillwise.plans.storage import remove_own
+from tillwise.session import output_root, scratch_path
 from tillwise.sources import feed
 from tillwise.sources.csv_io import export_csv, read_csv
 from tillwise.sources.tables import (PURCHASE_SCHEMA, read_category_prices, read_purchase_feed,
@@ -44,13 +44,16 @@ def run_analysis(spark: SparkSession, shoppers: DataFrame, purchases: DataFrame,
                  category_prices: DataFrame, out_dir: str) -> DataFrame:
     """Customer master, RFM scores and the eight chart tables, each written under ``out_dir``.
 
-    Current priced purchases and customer features are computed once and kept for
-    the rest of the job; the master and the RFM scores are also exported as CSV.
-    Returns the stored customer master.
+    Current priced purchases and customer features are written once below the shared
+    checkpoint folder for the rest of the job; the master and the RFM scores are also
+    exported as CSV. Returns the stored customer master.
     """
-    current = price_purchases(current_purchases(purchases)).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = lifetime.customer_stats(current).persist(StorageLevel.MEMORY_AND_DISK)
+    scratch = scratch_path(spark, "analysis")
     try:
+        _write(price_purchases(current_purchases(purchases)), f"{scratch}/priced")
+        current = spark.read.parquet(f"{scratch}/priced")
+        _write(lifetime.customer_stats(current), f"{scratch}/stats")
+        stats = spark.read.parquet(f"{scratch}/stats")
         # The scores feed the master, their CSV export and the segment chart: stored once.
         _write(rfm.rfm_quantile_scores(rfm.rank_rfm(rfm.rfm_base(stats))), f"{out_dir}/rfm_scores")
         scores = spark.read.parquet(f"{out_dir}/rfm_scores")
@@ -73,8 +76,7 @@ def run_analysis(spark: SparkSession, shoppers: DataFrame, purchases: DataFrame,
         for name, df in charts.items():
             _write(df, f"{out_dir}/charts/{name}")
     finally:
-        stats.unpersist()
-        current.unpersist()
+        remove_own(spark, scratch)
     return stored_master
 
 
@@ -118,13 +120,15 @@ def ingest_feed(spark: SparkSession, feed_lines: DataFrame, out_dir: str) -> Dat
 
     Returns the typed purchases as stored.
     """
-    parsed = feed.parse_feed_lines(feed_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    scratch = scratch_path(spark, "feed")
     try:
+        _write(feed.parse_feed_lines(feed_lines), scratch)
+        parsed = spark.read.parquet(scratch)
         _write(feed.feed_purchases(parsed), f"{out_dir}/purchases")
         _write(feed.feed_quarantine(parsed), f"{out_dir}/quarantine")
         _write(feed.feed_file_summary(parsed), f"{out_dir}/file_summary")
     finally:
-        parsed.unpersist()
+        remove_own(spark, scratch)
     return spark.read.parquet(f"{out_dir}/purchases")
 
 

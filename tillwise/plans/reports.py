@@ -387,3 +387,9 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillwise.operators import models
     return models.revenue_forecast(revenue.monthly_revenue_series(priced(spark, data_dir)))
+
+
+def revenue_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast of the last six months, made from the months before them, against their revenue."""
+    from tillwise.operators import models
+    return models.forecast_error(revenue.monthly_revenue_series(priced(spark, data_dir)))
