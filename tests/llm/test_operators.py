@@ -130,7 +130,7 @@ def test_licences_match_a_plain_search(spark):
 
 def test_fingerprints_estimate_jaccard(spark):
     texts = [prose(3, 300)] + [" ".join(prose(3, 300).split()[:n] + prose(n, 300 - n).split()) for n in (30, 150, 240, 290)]
-    shingles = lambda t: {tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)}
+    shingles = lambda t: {tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)}
     docs = minhash.add_fingerprints(table(spark, [(i, t, "a") for i, t in enumerate(texts)]))
     first = F.lit(docs.where("doc_id = 0").first()["fingerprint"])
     for r in docs.withColumn("near", minhash.likeness("fingerprint", first)).collect():

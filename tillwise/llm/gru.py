@@ -26,7 +26,7 @@ class ByteGru:
 
     def __init__(self, labels: int, hidden: int = 12, seed: int = 0):
         g = np.random.default_rng(seed)
-        draw = lambda *shape: (g.standard_normal(shape) / np.sqrt(hidden)).astype(np.float32)
+        draw = lambda *shape: (g.standard_normal(shape) / np.sqrt(hidden)).astype(np.float32)
         self.hidden, self.labels = hidden, labels
         # Per direction: a row per byte for the update, reset and candidate gates, and the
         # weights of the last state for them.

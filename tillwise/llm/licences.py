@@ -56,7 +56,7 @@ def _starts(hits: Column, phrase: list[str], idf: dict[str, float]) -> Column:
     """Places where the words of ``phrase`` stand in a row, the rarest looked up first."""
     order = sorted(range(len(phrase)), key=lambda i: (-idf.get(phrase[i], 0.0), i))
     none = F.array().cast("array<int>")
-    at = lambda i: F.transform(F.filter(hits, lambda h: h["word"] == phrase[i]), lambda h: h["at"] - i)
+    at = lambda i: F.transform(F.filter(hits, lambda h: h["word"] == phrase[i]), lambda h: h["at"] - i)
 
     def narrow(found: Column, rest: list[int]) -> Column:
         if not rest:
@@ -114,6 +114,6 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     some = index.select("id", "n_words", F.when(F.size(hits) > 0, matches(names)).otherwise(none).alias("named"),
                         F.when(F.size(hits) > 0, matches(passages)).otherwise(none).alias("quoted"))
     best = F.greatest(F.array_max("named.rarity"), F.array_max("quoted.rarity"))
-    plain = lambda c: F.transform(c, lambda m: F.struct(m["label"].alias("label"), m["at"].alias("at"))).alias(c)
+    plain = lambda c: F.transform(c, lambda m: F.struct(m["label"].alias("label"), m["at"].alias("at"))).alias(c)
     return some.select(F.col("id").alias(id_col), F.col("n_words").cast("long"), plain("named"), plain("quoted"),
                        F.when(best.isNull(), 0.0).otherwise(F.lit(1.0) - F.exp(-best)).alias("score"))

@@ -47,7 +47,7 @@ def fingerprint(text: Column, shingle_words: int = 5) -> Column:
     hashes = F.sort_array(F.concat(shingle_hashes(F.coalesce(text, F.lit("")), shingle_words), empty))
     bins = _let(hashes, lambda h: F.filter(h, lambda x, i: (i == 0) | (
         F.shiftright(x, 56) != F.shiftright(F.get(h, i - 1), 56))))
-    filled = lambda x: x.bitwiseAND(F.lit(_TOP)) != _TOP
+    filled = lambda x: x.bitwiseAND(F.lit(_TOP)) != _TOP
 
     def densify(d: Column) -> Column:
         def borrow(i: Column) -> Column:

@@ -36,7 +36,7 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, max_rep
         "cap", F.col("source_size") * F.lit(float(max_repeats)))
     by_need = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
     earlier, every = by_need.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
-    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0.0))
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0.0))
     level = ((F.sum("source_size").over(every) * F.lit(float(share)) - before("cap"))
              / (F.sum("weight").over(every) - before("weight")))
     # Counting a source as full that is not lowers the level: the highest one holds.

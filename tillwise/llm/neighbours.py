@@ -172,12 +172,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = 0.9
         index, f"key long, first_id long, vector array<double>, {bucket}")
     visits = distinct.join(asked.select("key").distinct(), "key", "left_semi").select("key", "vector").mapInPandas(
         probe, f"key long, vector array<double>, {bucket}")
-    at, parts = ["hash_table", "bucket"], lambda n: F.ceil(F.col(n) / CELL_ROWS).cast("int")
+    at, parts = ["hash_table", "bucket"], lambda n: F.ceil(F.col(n) / CELL_ROWS).cast("int")
     sizes = (placed.groupBy(*at).agg(F.count(F.lit(1)).alias("n"))
              .join(visits.groupBy(*at).agg(F.count(F.lit(1)).alias("m")), at)
              .select(*at, parts("n").alias("row_parts"), parts("m").alias("query_parts")))
-    part = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    part = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     cell = [*at, "row_part", "query_part"]
     placed = placed.join(sizes, at).withColumn("row_part", part("row_parts")).withColumn("query_part", every("query_parts"))
     visits = visits.join(sizes, at).withColumn("query_part", part("query_parts")).withColumn("row_part", every("row_parts"))

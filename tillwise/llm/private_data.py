@@ -76,7 +76,7 @@ def _spans(kind: str, text: Column) -> Column:
         good = F.filter(F.transform(values, lambda v, i: F.struct(i.alias("i"), v.alias("v"))),
                         lambda x: _confirmed(kind, x["v"]))
         # A match starts after all earlier matches and the gaps between them.
-        length = lambda part, n: F.aggregate(F.slice(part, 1, n), F.lit(0), lambda t, x: t + F.length(x))
+        length = lambda part, n: F.aggregate(F.slice(part, 1, n), F.lit(0), lambda t, x: t + F.length(x))
 
         def span(x: Column) -> Column:
             start = length(values, x["i"]) + length(gaps, x["i"] + 1)

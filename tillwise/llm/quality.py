@@ -109,7 +109,7 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray, seed: int = 0) -> float:
     model.fit(good[:half_good], mixed[:half_mixed], 0.5, steps=600, seed=seed)
     a, b = np.sort(model.score(good[half_good:])), np.sort(model.score(mixed[half_mixed:]))
     at = np.unique(np.quantile(a, np.linspace(0, 0.9, 91)))
-    above = lambda x: 1 - np.searchsorted(x, at) / len(x)
+    above = lambda x: 1 - np.searchsorted(x, at) / len(x)
     room = np.sqrt(np.log(20) / 2 / len(a)) + np.sqrt(np.log(20) / 2 / len(b))
     best = np.argmin((above(b) + room) / above(a))
     return float(np.clip(above(b)[best] / above(a)[best], 0.05, 0.98))

@@ -59,7 +59,7 @@ def source_mix(spark, data_dir: str) -> DataFrame:
 def document_licences(spark, data_dir: str) -> DataFrame:
     """Licences that each document names or quotes."""
     found = licences.find_licences(_table(spark, data_dir, "documents"))
-    labels = lambda *c: F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(f"{x}.label") for x in c]))), ",")
+    labels = lambda *c: F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(f"{x}.label") for x in c]))), ",")
     return found.select("doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
                         F.array_min("named.at").cast("long").alias("first_word"),
                         F.array_max("named.at").cast("long").alias("last_word"),
@@ -116,8 +116,8 @@ def document_quality(spark, data_dir: str) -> DataFrame:
 def private_data_spans(spark, data_dir: str) -> DataFrame:
     """Where each document holds personal data, by kind."""
     found = private_data.find_private_data(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    digest = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    digest = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     certainty = F.coalesce(F.array_max("spans.score"), F.lit(0.0))
     return found.select("doc_id", *[count(kind) for kind in BASE_KINDS], F.sha2(digest(base), 256).alias("base_sha256"),
