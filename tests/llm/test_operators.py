@@ -79,6 +79,32 @@ def test_later_copies_of_a_passage_go_and_other_lines_stay(spark):
     assert got[5]["text"] == prose(8, 60)
 
 
+def test_repeated_words_go_wherever_lines_break(spark):
+    """Against a plain search for every window of 50 words, in (id, position) order."""
+    g = random.Random(4)
+    passages = [prose(70 + i, n, 5000).split() for i, n in enumerate([49, 50, 51, 90, 200])]
+    texts = {}
+    for i in range(40):
+        words = prose(200 + i, 30, 5000).split()
+        for passage in g.sample(passages, 2):
+            a = g.randrange(0, 30)
+            words += passage[a if g.random() < 0.5 else 0:] + prose(300 + 7 * i + a, g.randrange(0, 20), 5000).split()
+        texts[i] = "".join(w + g.choice("     \n") for w in words).strip()
+    texts[40], texts[41] = texts[7], "again " * 120
+    seen, want = set(), {}
+    for i, text in texts.items():
+        words, gone = text.split(), set()
+        for a in range(len(words) - 49):
+            window = tuple(words[a:a + 50])
+            gone |= {*range(a, a + 50)} if window in seen else set()
+            seen.add(window)
+        want[i] = [w for a, w in enumerate(words) if a not in gone]
+    got = line_dedup.drop_repeated_lines(table(spark, [(i, t, "a") for i, t in texts.items()])).collect()
+    assert {r["doc_id"]: r["text"].split() for r in got} == want
+    assert all(r["n_chars"] == len(r["text"]) for r in got if r["text"] != texts[r["doc_id"]])
+    assert sum(map(len, want.values())) < 0.8 * sum(len(t.split()) for t in texts.values())
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"aa": ["the", "and", "with", "thing"], "bb": ["über", "nicht", "schön", "auch"]}
     g = random.Random(0)
