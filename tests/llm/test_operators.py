@@ -181,6 +181,15 @@ def test_private_data_positions(spark):
                          ("phone", "+1 (555) 010-9999"), ("iban", "GB82 WEST 1234 5698 7654 32")], 2: []}
 
 
+def test_account_numbers_end_at_their_country_s_length(spark):
+    # Published sample numbers, in sentences made up for the test.
+    de, gb, be = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE71 0961 2345 6769"
+    texts = [f"{de} Bitte zahlen", f"{de} BIC COBADEFFXXX", f"{de} {gb} {be} 5 EUR", f"AT20 {be}", f"{de}1", f"x{gb}"]
+    got = private_data.find_private_data(table(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()
+    spans = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == "iban"] for r in got}
+    assert spans == {0: [de], 1: [de], 2: [de, gb, be], 3: [be], 4: [], 5: []}
+
+
 def test_tokens_match_the_reference_encoder_and_decode_to_the_text(spark, odd):
     ranks = bpe.read_ranks(bpe.vocabulary_file())
     plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT, mergeable_ranks=bpe.Vocabulary(ranks).ids, special_tokens={})

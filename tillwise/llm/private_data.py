@@ -11,13 +11,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOCAL = "A-Za-z0-9._%+-"
+#: Characters of a bank account number (IBAN), without spaces, by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "(?:" + "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{size - 4}}}"
+                         for size, countries in IBAN_LENGTHS.items()) + ")(?![A-Za-z0-9])"
 #: What each kind of span looks like. ``\G`` lets a match start right after the last one.
 PATTERNS = {
     "email": rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    # Only the first four characters are read, so that a false start hides no number within it.
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?={_IBAN})[A-Z0-9]{{4}}",
 }
 #: A character that each match of a kind holds; texts without it are not searched.
 MARKS = {"email": "@", "ip": ".", "phone": "+"}
@@ -73,14 +85,23 @@ def _spans(kind: str, text: Column) -> Column:
     pattern = PATTERNS[kind]
 
     def place(values: Column, gaps: Column) -> Column:
-        good = F.filter(F.transform(values, lambda v, i: F.struct(i.alias("i"), v.alias("v"))),
-                        lambda x: _confirmed(kind, x["v"]))
         # A match starts after all earlier matches and the gaps between them.
         length = lambda part, n: F.aggregate(F.slice(part, 1, n), F.lit(0), lambda t, x: t + F.length(x))
+        begin = lambda i: length(values, i) + length(gaps, i + 1)
+
+        def whole(v: Column, i: Column) -> Column:
+            # With a space before each character, an account number has twice its length at most.
+            return F.regexp_extract(F.substring(text, begin(i) + 1, F.lit(2 * max(IBAN_LENGTHS))), _IBAN, 0) if kind == "iban" else v
+
+        good = F.filter(F.transform(values, lambda v, i: F.struct(i.alias("i"), whole(v, i).alias("v"))),
+                        lambda x: _confirmed(kind, x["v"]))
 
         def span(x: Column) -> Column:
-            start = length(values, x["i"]) + length(gaps, x["i"] + 1)
-            around = F.concat_ws(" ", F.right(gaps[x["i"]], F.lit(REACH)), F.left(gaps[x["i"] + 1], F.lit(REACH)))
+            start = begin(x["i"])
+            behind = gaps[x["i"] + 1]
+            if kind == "iban":
+                behind = F.substring(behind, F.length(x["v"]) - 3, F.length(behind))
+            around = F.concat_ws(" ", F.right(gaps[x["i"]], F.lit(REACH)), F.left(behind, F.lit(REACH)))
             near = F.lower(around).rlike(rf"\b(?:{CONTEXT[kind]})")
             return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(x["v"])).alias("end"),
                             (F.lit(PLAIN[kind]) + F.when(near, NEARBY).otherwise(0.0)).alias("score"))
