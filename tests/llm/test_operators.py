@@ -48,6 +48,13 @@ def test_simhash_groups_match_brute_force(spark):
     assert got[200] == got[201] == (0, 200)
 
 
+def test_one_text_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (prose(i, 200) for i in range(20, 24))
+    rows = [(1, a), (1, b), (2, a), (3, b), (3, b), (None, c), (None, c), (None, d), (None, a), (4, d)]
+    got = simhash.keep_one_per_group(table(spark, [(*r, "a") for r in rows])).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == sorted([(1, a), (1, b), (0, c), (4, d)])
+
+
 def test_nearest_vectors_are_found_and_ties_go_to_smaller_ids(spark):
     g = np.random.default_rng(0)
     vectors = [(i, [float(x) for x in g.standard_normal(16)]) for i in range(600)]

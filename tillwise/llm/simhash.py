@@ -121,11 +121,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = 3, bits: int = 3) -> DataFrame:
     """Keep of each group of near-duplicates the document with the smallest id, with all
-    its columns. Of rows that share an id, one stays; rows without an id stay."""
-    groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle_words, bits)
-    dropped = groups.groupBy(id_col).agg(F.min("component").alias("component")).where(
-        F.col("component") != F.col(id_col)).select(F.col(id_col).alias("_dropped_id"))
-    packed = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"))
-    kept = packed.join(dropped, F.col("_id") == F.col("_dropped_id"), "left_anti")
-    named = kept.where(F.col("_id").isNotNull()).dropDuplicates(["_id"])
-    return named.unionByName(kept.where(F.col("_id").isNull())).select("_row.*")
+    its columns. Ids need not be unique: rows are grouped by their texts alone, and rows
+    without an id come after all others."""
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    signed = fingerprints(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text", shingle_words)
+    codes = write_and_read(signed.groupBy(F.col("simhash").alias("code")).agg(F.min("key").alias("first")), "codes")
+    merged = connected_components(_links(codes.select(F.col("code").alias("rep"), "code"), bits))
+    firsts = (codes.join(merged, codes["code"] == merged["node"], "left")
+              .groupBy(F.coalesce("component", "code")).agg(F.min("first").alias("_first")).select("_first"))
+    packed = docs.select(F.struct("*").alias("_row"), key.alias("_key"))
+    kept = packed.join(firsts, F.col("_key") == F.col("_first"), "left_semi")
+    return kept.dropDuplicates(["_key"]).select("_row.*")
