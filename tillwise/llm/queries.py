@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm import (bpe, language, licences, line_dedup, minhash, mixing, neighbours, private_data, quality,
-                          simhash)
+from tillwise.llm import (bpe, codes, language, licences, line_dedup, minhash, mixing, neighbours, packing, private_data,
+                          quality, simhash)
 from tillwise.operators.ranking import with_rank, write_and_read
 
 #: Weights of sources in code-point order, and the size of the mix in sizes of the corpus.
 MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS = [3, 1, 2], 1.5, 2
 BASE_KINDS = ("email", "ip", "card", "phone")
+#: Parts that rows of one label are dealt over when its total is joined to them.
+LABEL_PARTS = 32
 
 
 def _table(spark, data_dir: str, name: str) -> DataFrame:
@@ -128,3 +132,22 @@ def document_tokens(spark, data_dir: str) -> DataFrame:
     """Number of tokens of each document, and digests of its token ids and decoded bytes."""
     coded = bpe.encode(_table(spark, data_dir, "documents"), bpe.read_ranks(bpe.vocabulary_file()), digests=True)
     return coded.select("doc_id", "n_tokens", F.col("ids").alias("ids_sha256"), F.col("decoded").alias("decoded_sha256"))
+
+
+def vector_codes(spark, data_dir: str) -> DataFrame:
+    """Each vector as 8 codebook entries, with its error and that of all vectors of its label."""
+    coded, books = codes.compress(_table(spark, data_dir, "embeddings"), keep=("label",))
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(LABEL_PARTS)).cast("int")
+    totals = (coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(LABEL_PARTS - 1)))))
+    entries = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return (coded.join(totals, (part == F.col("_part")) & F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+                    "error", "label_error", F.lit(entries).alias("codebooks_sha256")))
+
+
+def packed_documents(spark, data_dir: str) -> DataFrame:
+    """Where the tokens of each document stand in sequences of 2048."""
+    with open(packing.tokenizer_file(), encoding="utf-8") as file:
+        pieces = packing.token_pieces(_table(spark, data_dir, "documents"), file.read())
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
