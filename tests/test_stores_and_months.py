@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same_rows, data_root
 from tillwise.operators import cohorts
 from tillwise.operators.current import current_purchases, price_purchases
 from tillwise.operators.lifetime import customer_stats
@@ -54,13 +56,27 @@ def test_a_stopped_swap_is_finished_before_the_next_merge(spark, out_dir):
     assert got == WANT
 
 
-def test_streams_read_files_and_folders(spark, out_dir):
+def _in_order(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_streams_read_a_folder_that_grows(spark, out_dir):
     rows = list(itertools.chain(*BATCHES))
-    want = sorted(tuple(r) for r in monthly_revenue(price_purchases(current_purchases(frame(spark, rows)))).collect())
-    frame(spark, rows[:3]).coalesce(1).write.parquet(f"{out_dir}/folder/purchases.parquet")
-    streams.streaming_monthly_revenue(spark, f"{out_dir}/folder")
-    frame(spark, rows[3:]).coalesce(1).write.mode("append").parquet(f"{out_dir}/folder/purchases.parquet")
-    assert sorted(tuple(r) for r in streams.streaming_monthly_revenue(spark, f"{out_dir}/folder").collect()) == want
+    want = _in_order(monthly_revenue(price_purchases(current_purchases(frame(spark, rows)))))
+    frame(spark, rows[:3]).coalesce(1).write.parquet(f"{out_dir}/purchases.parquet")
+    streams.streaming_monthly_revenue(spark, out_dir)
+    frame(spark, rows[3:]).coalesce(1).write.mode("append").parquet(f"{out_dir}/purchases.parquet")
+    assert _in_order(streams.streaming_monthly_revenue(spark, out_dir)) == want
+
+
+def test_streams_read_tables_stored_as_single_files(spark):
+    data = f"{data_root()}/sf0.001"
+    assert os.path.isfile(f"{data}/purchases.parquet") and os.path.isfile(f"{data}/purchase_feed.parquet")
+    for streamed, batch in [(streams.streaming_monthly_revenue, reports.monthly_revenue),
+                            (streams.streaming_customer_stats, reports.customer_stats),
+                            (streams.streaming_churn_risk, reports.churn_risk),
+                            (streams.streaming_feed_ingest, reports.feed_purchases)]:
+        assert_same_rows(*([tuple(r) for r in report(spark, data).collect()] for report in (streamed, batch)))
 
 
 def test_very_long_feed_fields_parse(spark):
