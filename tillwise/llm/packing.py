@@ -25,42 +25,49 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tillwise.operators.ranking import with_rank
+from tillwise.operators.ranking import with_rank, write_and_read
 
 #: Words up to this many bytes are remembered with their tokens, and so many of them.
-SHORT_WORD, KNOWN_WORDS = 64, 1_000_000
+SHORT_WORD, KNOWN_WORDS = 64, 600_000
+#: Marks that end a word and have tokens of their own.
+MARKS = b".,;:!?)]}\"*#&%$+-/"
 
 
-class WordTokens:
-    """Token ids, as little-endian unsigned 32-bit integers, of whole texts.
+class WordTokens(dict):
+    """Token ids, as little-endian unsigned 32-bit integers, of words and whole texts.
 
-    A tokenizer that drops white space encodes each word by itself, so words are encoded
-    once and remembered. With any other tokenizer each text is encoded as a whole.
+    A tokenizer that ignores white space and capitals encodes each word by itself, so words
+    are encoded once and remembered. With any other tokenizer each text is encoded whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-        self.by_word = self.encode("it 's a\n 1") == b"".join(map(self.encode, ("it", "'s", "a", "1")))
+        self.model = self.tokenizer.model
+        probe = "Words, it's\n(A  probe)?!"
+        self.by_word = self.whole(probe) == b"".join(map(self.__getitem__, probe.lower().encode().split()))
 
-    def encode(self, text: str) -> bytes:
+    def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def word(self, word: bytes) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self.encode(word.decode())
-            if len(word) <= SHORT_WORD:
-                self.known[word] = ids
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(MARKS)
+        if word.isalpha():
+            ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(word.decode())])
+        elif len(stem) < len(word) and stem.decode().isalnum():
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            ids = self.whole(word.decode())
+        if len(word) <= SHORT_WORD:
+            self[word] = ids
         return ids
 
     def text(self, text: bytes) -> bytes:
         if not self.by_word:
-            return self.encode(text.decode())
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        return b"".join(map(self.word, text.split()))
+            return self.whole(text.decode())
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
 
 @lru_cache(maxsize=1)
@@ -207,6 +214,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, id_cols: tuple[str, ...] = ("d
     ``id_cols`` order pieces of one length; rows that share them may trade places. An empty
     table stays empty.
     """
+    # Sorting reads its input twice, and tokens are costly.
+    pieces = write_and_read(pieces, "pieces")
     numbered = with_rank(pieces, [F.col(length_col), *[F.col(c) for c in id_cols]], "_number")
     # One row per length.
     lengths = numbered.groupBy(length_col).agg(F.count(F.lit(1)).alias("n"), F.min("_number").alias("first")).collect()
