@@ -26,7 +26,7 @@ LEAST_WORDS, LEAST_PERIODS = 6, 4
 #: Boundaries of one tile.
 TILE = 256
 #: Bytes of text whose words are held at once; a longer text is held alone.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 _FRAGMENT = pa.struct([("period", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -157,13 +157,15 @@ def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", d
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [finish(collapse(text.as_py().encode().split(), runs.as_py())) if text.is_valid else plain.as_py()
-                     for text, plain, runs in zip(batch["repeating"], batch["collapsed"], batch["runs"])]
+            texts = [finish(collapse(text.as_py().encode().split(), runs.as_py())) for text, runs in zip(batch["repeating"], batch["runs"])]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["n_words"], batch["runs"], pa.array(texts, pa.string())],
                                              ["id", "n_words", "runs", "collapsed"])
 
     run = "array<struct<start: long, length: long, period: long>>"
-    return (tiled.join(runs, "row", "left")
-            .select("id", "n_words", F.coalesce("runs", F.array().cast(run)).alias("runs"), "repeating", "collapsed")
-            .mapInArrow(cut, f"id {id_type}, n_words long, runs {run}, collapsed string")
-            .withColumnRenamed("id", id_col))
+    none = F.array().cast(run)
+    # Only texts with a fragment, about to be cut, are shuffled.
+    whole = tiled.where("repeating is null").select("id", "n_words", none.alias("runs"), "collapsed")
+    repeating = (tiled.where("repeating is not null").join(runs, "row", "left")
+                 .select("id", "n_words", F.coalesce("runs", none).alias("runs"), "repeating")
+                 .mapInArrow(cut, f"id {id_type}, n_words long, runs {run}, collapsed string"))
+    return whole.unionByName(repeating).withColumnRenamed("id", id_col)
