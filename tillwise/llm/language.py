@@ -9,7 +9,6 @@ distinct one is computed once by a Python worker.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -17,6 +16,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tillwise.llm.gru import WINDOW, ByteGru
 
 UNKNOWN = "und"
-_letters = re.compile(r"[^\W\d_]+").findall
+_letters = regex.compile(r"\p{L}+").findall
 #: Windows labelled at once.
 BLOCK = 4096
 #: Distinct windows a Python worker remembers; beyond them it starts afresh.

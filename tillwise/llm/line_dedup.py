@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.operators.ranking import write_and_read
+from tillwise.plans.storage import remove_own
+from tillwise.session import scratch_path
 
 MIN_WORDS = 50
 #: Words of the phrases that serve as anchors.
@@ -180,9 +182,12 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         repeated = origins(places).where("n > 1").drop("n")
         return places.join(repeated, ["anchor", "run"]).where(place > F.col("origin")).select("id", "text_hash", "first", "last")
 
-    every = write_and_read(rows.mapInArrow(lambda b: _blocks(b, min_words), found), "blocks")
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "blocks")
+    rows.mapInArrow(lambda b: _blocks(b, min_words), found).write.parquet(path)
+    every = spark.read.parquet(path)
     shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
     same = write_and_read(every.join(shared, "anchor"), "shared-blocks")
+    remove_own(spark, path)
     # Later copies of a block go whole, so its first place speaks for all of them.
     distinct = origins(same)
     several = distinct.groupBy("anchor").count().where("count > 1").select("anchor")

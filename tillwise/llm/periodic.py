@@ -45,25 +45,25 @@ def _agreement(words: np.ndarray, first: np.ndarray, lag: np.ndarray, reach: np.
     return np.where(same.all(1), len(reach), same.argmin(1))
 
 
-def _octave(words: np.ndarray, code: np.ndarray, step: int) -> np.ndarray:
+def _octave(words: np.ndarray, code: np.ndarray, step: int, tile_size: int) -> np.ndarray:
     """(start, end, period) of the fragments with periods from ``step`` to ``2 * step - 1``.
     ``code`` hashes the next ``2 * step`` words from each place."""
     rows = code[:len(code) // step * step].reshape(-1, step)
     here, later, own = rows[:-1], rows[1:], rows[:-1, :1]
     recurs = later == own
-    tile = np.flatnonzero(recurs.any(1) & ~(here[:, 1:] == own).any(1))
-    lag = step + recurs[tile].argmax(1)
+    boundary = np.flatnonzero(recurs.any(1) & ~(here[:, 1:] == own).any(1))
+    lag = step + recurs[boundary].argmax(1)
     # Neighbouring boundaries of one tile that see the same period see one run.
-    opens = np.ones(len(tile), bool)
-    opens[1:] = (np.diff(tile) != 1) | (np.diff(lag) != 0) | (np.diff(tile // TILE) != 0)
+    opens = np.ones(len(boundary), bool)
+    opens[1:] = (np.diff(boundary) != 1) | (np.diff(lag) != 0) | (np.diff(boundary // tile_size) != 0)
     first = np.flatnonzero(opens)
-    last = np.r_[first[1:], len(tile)][:len(first)] - 1
+    last = np.r_[first[1:], len(boundary)][:len(first)] - 1
     lag, ahead = lag[first], np.arange(step)
-    start, end = tile[first] * step, tile[last] * step + 2 * step
+    start, end = boundary[first] * step, boundary[last] * step + 2 * step
     return np.c_[start - _agreement(words, start - 1, lag, -ahead), end + lag + _agreement(words, end, lag, ahead), lag]
 
 
-def find_fragments(docs: list[np.ndarray]) -> list[list[dict]]:
+def find_fragments(docs: list[np.ndarray], tile_size: int = TILE) -> list[list[dict]]:
     """Fragments of the runs of each document, whose words are given as numbers."""
     found: list[list[dict]] = [[] for _ in docs]
     # Octaves end at a quarter of a document's length, so those with as many go together.
@@ -81,7 +81,7 @@ def find_fragments(docs: list[np.ndarray]) -> list[list[dict]]:
             # Each pass hashes twice as many words from every place.
             code = (code ^ (code >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
             code = (code[:-1 << k] ^ (code[:-1 << k] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + code[1 << k:]
-            for start, end, period in _octave(words, code, 1 << k).tolist():
+            for start, end, period in _octave(words, code, 1 << k, tile_size).tolist():
                 doc = int(np.searchsorted(starts, start, "right")) - 1
                 base = int(starts[doc])
                 found[members[doc]].append({"period": period, "start": start - base, "end": end - base})
@@ -109,7 +109,8 @@ def collapse(words: list[bytes], runs: list[dict]) -> bytes:
     return b" ".join([words[i] for i in np.flatnonzero(kept).tolist()])
 
 
-def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digests: bool = False) -> DataFrame:
+def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digests: bool = False,
+              tile_size: int = TILE) -> DataFrame:
     """Periodic runs of every whole text, and the text with each run cut to its first period.
 
     Returns (``id_col``, n_words, runs, collapsed). ``runs`` lists (start, length, period) in
@@ -129,7 +130,8 @@ def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", d
             done = 0
             for chunk in _chunks(batch.column(1)):
                 numbers = _Numbers()
-                fragments = find_fragments([np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in chunk])
+                fragments = find_fragments(
+                    [np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in chunk], tile_size)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(done, len(chunk)),
                     pa.array([len(words) for words in chunk], pa.int64()),

@@ -7,9 +7,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm import (bpe, codes, language, licences, line_dedup, minhash, mixing, neighbours, packing, private_data,
-                          quality, simhash)
-from tillwise.operators.ranking import with_rank, write_and_read
+from tillwise.llm import (bpe, codes, language, licences, line_dedup, mixing, neighbours, packing, private_data, quality,
+                          simhash)
 
 #: Weights of sources in code-point order, and the size of the mix in sizes of the corpus.
 MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS = [3, 1, 2], 1.5, 2
@@ -70,39 +69,6 @@ def document_licences(spark, data_dir: str) -> DataFrame:
                         labels("named").alias("base_labels"), labels("named", "quoted").alias("labels"), "score")
 
 
-def edited_fingerprints(spark, data_dir: str) -> DataFrame:
-    """How alike each document's fingerprint is to that of the next document, and of its own
-    text with the last quarter replaced by the start of the next document.
-
-    Rows that share a doc_id have the same next document; of several with one id the text
-    that sorts first is taken. Rows without an id come first.
-    """
-    # Both joins below read the same two columns, so the texts are shuffled once.
-    no_id = F.lit(-(1 << 63))
-    docs = _table(spark, data_dir, "documents").select(
-        F.coalesce("doc_id", no_id).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    quarter = F.floor(F.length("text") / 4).cast("int")
-    needed = docs.groupBy("id").agg(F.max(quarter).alias("need"))
-    ranked = write_and_read(with_rank(needed, [F.col("id")], count_col="n"), "order")
-    after = ranked.select(F.col("id").alias("previous"), "need", (F.col("rank") % F.col("n") + 1).alias("rank"))
-    order = write_and_read(ranked.select("id", "rank").join(after, "rank").select("id", "previous", "need"), "next")
-    starts = (docs.join(order, "id").select("previous", F.left("text", F.col("need")).alias("start"))
-              .groupBy("previous").agg(F.min("start").alias("start")))
-    edited = F.concat(F.left("text", F.length("text") - quarter), F.left("start", quarter))
-    both = (docs.join(starts, docs["id"] == starts["previous"])
-            .select("id", F.nullif("id", no_id).alias("doc_id"), F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited")))
-    signed = minhash.add_fingerprints(both, "text", fingerprint_col="fingerprint")
-    signed = minhash.add_fingerprints(signed, "edited", fingerprint_col="edited_fingerprint").select(
-        "id", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint")
-    signed = write_and_read(signed, "fingerprints")
-    following = (order.join(signed.select("id", "fingerprint"), "id").groupBy("previous")
-                 .agg(F.min("fingerprint").alias("next_fingerprint")))
-    return signed.join(following, signed["id"] == following["previous"]).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        minhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        minhash.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
-
-
 def quality_model(spark, data_dir: str) -> quality.QualityModel | None:
     """The quality classifier, learned from the documents that are not held out."""
     docs = _table(spark, data_dir, "documents").where(~_held_out(F.col("doc_id")))
