@@ -18,7 +18,7 @@ from tillwise.operators import cohorts
 from tillwise.operators.current import current_purchases, price_purchases
 from tillwise.operators.lifetime import customer_stats
 from tillwise.operators.revenue import monthly_revenue
-from tillwise.plans import reports, streams, upsert
+from tillwise.plans import archive, reports, streams, upsert
 from tillwise.plans.jobs import merge_purchase_batch
 from tillwise.sources import feed
 from tillwise.sources.tables import FEED_SCHEMA, PURCHASE_SCHEMA
@@ -48,9 +48,9 @@ def test_a_stopped_swap_is_finished_before_the_next_merge(spark, out_dir):
     table = f"{out_dir}/t"
     merge_purchase_batch(spark, table, frame(spark, BATCHES[0]))
     # What a merge leaves behind that stopped after staging its result.
-    late = frame(spark, [sale(1, day=5, returned=1)]).withColumn(upsert.BUCKET, upsert.key_bucket(F.col("transaction_id"), 64))
-    other = spark.read.parquet(table).where(F.col("transaction_id") != "T1").join(late.select(upsert.BUCKET), upsert.BUCKET, "left_semi")
-    late.unionByName(other).write.parquet(f"{table}/{upsert.STAGING}/stopped")
+    stored = archive.read_archive(spark, table).where(F.col("transaction_id") != "T1")
+    late = frame(spark, [sale(1, day=5, returned=1)]).withColumn(archive.MONTH, F.lit("2024-01"))
+    late.unionByName(stored).write.parquet(f"{table}/{upsert.STAGING}/stopped")
     merge_purchase_batch(spark, table, frame(spark, [sale(3)]))
     got = {r["transaction_id"]: r["returned"] for r in merge_purchase_batch(spark, table, frame(spark, BATCHES[2])).collect()}
     assert got == WANT

@@ -60,9 +60,14 @@ def customer_stats(priced: DataFrame, snapshot: Column | None = None) -> DataFra
         stored = write_and_read(rows.groupBy("customer_id").agg(*features, F.max("_any_date").alias("_latest")), "customers")
         snap = stored.agg(F.max("_latest")).scalar()
         g = stored.where(F.col("num_orders") > 0)
-    g = g.where(F.col("customer_id").isNotNull())
+    return stats_from_sums(g, snap)
+
+
+def stats_from_sums(sums: DataFrame, snap: Column) -> DataFrame:
+    """Customer features from per-customer sums: ``_net`` and ``_net_n`` (kept amounts and how
+    many there are), ``num_orders``, ``first_order`` and ``last_order``."""
     tenure = _tenure(F.col("first_order"), F.col("last_order"))
-    return g.select(
+    return sums.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
         F.coalesce(F.col("_net"), F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("total_spend"),
         "num_orders",

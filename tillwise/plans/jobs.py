@@ -8,20 +8,22 @@ session's output root, one per job and input folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import frequency, lifetime, revenue, rfm, tiers
+from tillwise.operators import cleaning, dashboard, frequency, lifetime, revenue, rfm, tiers
 from tillwise.operators.current import current_purchases, price_purchases
 from tillwise.operators.master import customer_master
-from tillwise.plans import upsert
+from tillwise.operators.ranking import write_and_read
+from tillwise.plans import archive, upsert
+from tillwise.plans.archive import PURCHASE_COLUMNS
 from tillwise.plans.storage import remove_own
 from tillwise.session import output_root, scratch_path
 from tillwise.sources import feed
 from tillwise.sources.csv_io import export_csv, read_csv
-from tillwise.sources.tables import (PURCHASE_SCHEMA, read_category_prices, read_purchase_feed,
-                                     read_purchases, read_shoppers)
+from tillwise.sources.tables import read_category_prices, read_purchase_feed, read_purchases, read_shoppers
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -138,34 +140,43 @@ def ingest_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current purchases and refresh
 
-PURCHASE_COLUMNS = [f.name for f in PURCHASE_SCHEMA.fields]
-
-
 def merge_purchase_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
-    """Upsert one batch of delivered purchase records into the current-purchases table."""
-    return upsert.merge_latest(spark, table_path, batch.select(*PURCHASE_COLUMNS), "transaction_id",
-                               [F.col("loaded_at").desc()]).select(*PURCHASE_COLUMNS)
+    """Take one batch of delivered purchase records into the archive of current purchases."""
+    archive.merge_deliveries(spark, table_path, batch)
+    return archive.read_archive(spark, table_path).select(*PURCHASE_COLUMNS)
 
 
 def merge_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every delivered purchase record into the stored current-purchases table."""
-    table = f"{job_dir(spark, 'merge_purchases', data_dir)}/current_purchases"
+    table = f"{job_dir(spark, 'merge_purchases', data_dir)}/purchase_archive"
     return merge_purchase_batch(spark, table, read_purchases(spark, data_dir))
 
 
+def purchase_archive_job(spark: SparkSession, data_dir: str, late_from: str = "2025-01-01 00:00:00 UTC") -> DataFrame:
+    """Archive the purchases loaded before ``late_from``, then the later ones, and report per
+    month what the later ones changed. Every run fills an archive of its own."""
+    path = f"{job_dir(spark, 'purchase_archive_job', data_dir)}/{uuid.uuid4().hex}"
+    purchases, late = read_purchases(spark, data_dir), F.col("loaded_at") >= F.lit(late_from).cast("timestamp")
+    archive.merge_deliveries(spark, path, purchases.where(~late))
+    return archive.merge_deliveries(spark, path, purchases.where(late))
+
+
+def store_master(spark: SparkSession, shoppers: DataFrame, current: DataFrame, path: str) -> DataFrame:
+    """Build the customer master from current purchases and put it in the place of the one at ``path``."""
+    stats = write_and_read(lifetime.customer_stats(price_purchases(current)), "master-stats")
+    scores = rfm.rfm_quantile_scores(rfm.rank_rfm(rfm.rfm_base(stats)))
+    _write(customer_master(shoppers, stats, scores), path)
+    return spark.read.parquet(path)
+
+
 def refresh_master(spark: SparkSession, shoppers: DataFrame, batch: DataFrame, store_dir: str) -> DataFrame:
     """Load one purchase batch and rebuild the stored customer master from all data so far.
 
-    The current-purchases table is upserted incrementally; the master is recomputed
-    from it (the snapshot date and the RFM quartiles are global, so any batch can move
-    every customer) and replaces the stored master.
+    The archive takes in the batch month by month; the master is computed again from all of
+    it, since the snapshot date and the RFM quartiles can move every customer.
     """
-    current = merge_purchase_batch(spark, f"{store_dir}/current_purchases", batch)
-    stats = lifetime.customer_stats(price_purchases(current))
-    scores = rfm.rfm_quantile_scores(rfm.rank_rfm(rfm.rfm_base(stats)))
-    master_path = f"{store_dir}/customer_master"
-    _write(customer_master(shoppers, stats, scores), master_path)
-    return spark.read.parquet(master_path)
+    current = merge_purchase_batch(spark, f"{store_dir}/purchase_archive", batch)
+    return store_master(spark, shoppers, current, f"{store_dir}/customer_master")
 
 
 def refresh_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,13 +185,69 @@ def refresh_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = read_purchases(spark, data_dir)
     shoppers = read_shoppers(spark, data_dir)
     years = sorted(r[0] for r in purchases.select(F.year("loaded_at")).distinct().collect())
-    master = None
-    for year in years:
-        batch = purchases.where(F.year("loaded_at") == year)
-        master = refresh_master(spark, shoppers, batch, store)
+    # Without purchases there still is a master, of shoppers who never bought.
+    for year in years or [None]:
+        master = refresh_master(spark, shoppers, purchases.where(F.year("loaded_at") == F.lit(year)), store)
     return master
 
 
+def refresh_from_feed(spark: SparkSession, shoppers: DataFrame, purchases: DataFrame, feed_lines: DataFrame,
+                      store_dir: str) -> DataFrame:
+    """Take delivered records and export files into the stored purchases and rebuild the master.
+
+    A sale from an export file replaces a delivered record of the same transaction, and of two
+    the one from the highest (file_name, line_number) counts. That order is fixed, so files may
+    come in any order, over several runs or twice. Rejected lines are kept in ``quarantine``.
+    """
+    scratch = scratch_path(spark, "feed")
+    try:
+        _write(feed.parse_feed_lines(feed_lines), scratch)
+        parsed = spark.read.parquet(scratch)
+        sales = parsed.where(F.col("status") == feed.VALID).select(*feed.FEED_COLUMNS, "file_name", "line_number")
+        rows = purchases.select(*PURCHASE_COLUMNS).unionByName(sales, allowMissingColumns=True)
+        # A delivered record has no file and comes after all that have one.
+        newest = [F.col(c).desc_nulls_last() for c in ("file_name", "line_number", "loaded_at")]
+        current = upsert.merge_latest(spark, f"{store_dir}/current_purchases", rows, "transaction_id", newest)
+        bad = feed.feed_quarantine(parsed).withColumn("line_key", F.concat_ws("#", "file_name", "line_number"))
+        upsert.merge_latest(spark, f"{store_dir}/quarantine", bad, "line_key", [F.col("line").desc()])
+    finally:
+        remove_own(spark, scratch)
+    return store_master(spark, shoppers, current.select(*PURCHASE_COLUMNS), f"{store_dir}/customer_master")
+
+
+def feed_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh_from_feed(spark, read_shoppers(spark, data_dir), read_purchases(spark, data_dir),
+                             read_purchase_feed(spark, data_dir), job_dir(spark, "feed_refresh_job", data_dir))
+
+
+# ---------------------------------------------------------------- dashboard tables
+
+def build_dashboard(spark: SparkSession, shoppers: DataFrame, purchases: DataFrame, category_prices: DataFrame,
+                    out_dir: str) -> DataFrame:
+    """Write ``daily_sales``, ``calendar`` and ``customers`` under ``out_dir`` and return the sales.
+
+    Sales are summed over clean purchases; the customer table is the customer master, which
+    takes customer ids as they are stored.
+    """
+    scratch = scratch_path(spark, "dashboard")
+    try:
+        _write(price_purchases(current_purchases(cleaning.repair_purchases(purchases, shoppers, category_prices))), scratch)
+        current = spark.read.parquet(scratch)
+        _write(dashboard.daily_sales(current, shoppers), f"{out_dir}/daily_sales")
+        sales = spark.read.parquet(f"{out_dir}/daily_sales")
+        _write(dashboard.calendar(sales), f"{out_dir}/calendar")
+        as_stored = current.withColumn("customer_id", F.col(cleaning.STORED_ID)).select(*PURCHASE_COLUMNS)
+        store_master(spark, shoppers, as_stored, f"{out_dir}/customers")
+    finally:
+        remove_own(spark, scratch)
+    return sales
+
+
+def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_dashboard(spark, read_shoppers(spark, data_dir), read_purchases(spark, data_dir),
+                           read_category_prices(spark, data_dir), job_dir(spark, "dashboard_job", data_dir))
+
+
 # ---------------------------------------------------------------- SQL reports
 
 def sql_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

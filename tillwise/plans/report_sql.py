@@ -597,3 +597,55 @@ REPORT_SQL = {
     "arrival_lag_by_month": ARRIVAL_LAG_BY_MONTH_SQL,
     "customer_master": CUSTOMER_MASTER_SQL,
 }
+
+# Spelling variants: of the known values that match, an exact one first, then the first in text order.
+CLEAN_CTE = CURRENT_CTE + """,
+known AS (SELECT 'category' AS kind, category AS v FROM category_prices
+          UNION ALL SELECT 'channel', unnest(['Web', 'Mobile App', 'In-Store'])),
+fix AS (SELECT s.kind, s.v AS stored, CASE WHEN bool_or(k.v = s.v) THEN s.v ELSE min(k.v) END AS clean
+        FROM (SELECT DISTINCT 'category' AS kind, category AS v FROM cur UNION SELECT DISTINCT 'channel', channel FROM cur) s
+        JOIN known k ON k.kind = s.kind AND lower(trim(k.v, ' ')) = lower(trim(s.v, ' ')) GROUP BY s.kind, s.v),
+clean AS (SELECT c.transaction_id,
+                 CASE WHEN c.customer_id NOT IN (SELECT customer_id FROM shoppers WHERE customer_id IS NOT NULL)
+                           AND trim(c.customer_id, ' ') IN (SELECT customer_id FROM shoppers WHERE customer_id IS NOT NULL)
+                      THEN trim(c.customer_id, ' ') ELSE c.customer_id END AS customer_id,
+                 c.transaction_date, coalesce(f.clean, c.category) AS category, c.quantity, c.unit_price, c.discount,
+                 coalesce(g.clean, c.channel) AS channel, c.returned, c.loaded_at
+          FROM cur c LEFT JOIN fix f ON f.kind = 'category' AND f.stored = c.category
+                     LEFT JOIN fix g ON g.kind = 'channel' AND g.stored = c.channel)"""
+
+REPORT_SQL["clean_purchases"] = f"WITH {CLEAN_CTE} SELECT * FROM clean"
+
+REPORT_SQL["category_affinity"] = f"""WITH {CLEAN_CTE},
+b AS (SELECT DISTINCT customer_id, category FROM clean WHERE returned = 0 AND customer_id IS NOT NULL AND category IS NOT NULL),
+n AS (SELECT category, count(*) AS n FROM b GROUP BY category),
+pairs AS (SELECT x.category, y.category AS other_category, count(*) AS customers_both
+          FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.category <> y.category GROUP BY 1, 2)
+SELECT p.category, other_category, customers_both, customers_both / n1.n AS confidence,
+       customers_both * (SELECT count(DISTINCT customer_id) FROM b) / (n1.n * n2.n) AS lift
+FROM pairs p JOIN n n1 ON n1.category = p.category JOIN n n2 ON n2.category = other_category"""
+
+REPORT_SQL["unpriced_purchases"] = f"""WITH {CURRENT_CTE},
+a AS (SELECT *, CAST(unit_price * quantity * (1 - discount) AS DECIMAL(30,4)) AS exact_amount FROM cur)
+SELECT transaction_id, customer_id, transaction_date, quantity, unit_price, discount, returned, exact_amount,
+       CASE WHEN returned IS NULL OR returned NOT IN (0, 1) THEN 'unknown_return_flag'
+            WHEN exact_amount IS NULL THEN 'missing_factor' ELSE 'amount_too_large' END AS reason
+FROM a WHERE returned IS NULL OR returned <> 1 AND (returned <> 0 OR exact_amount IS NULL OR abs(round(exact_amount, 2)) >= 100000000)"""
+
+# Per month, the state of its transactions at month end and now.
+REPORT_SQL["revenue_restatement"] = """WITH d AS (
+  SELECT DISTINCT *, TRY_CAST(round(unit_price * quantity * (1 - discount), 2) AS DECIMAL(10,2)) AS net FROM purchases),
+m AS (SELECT DISTINCT date_trunc('month', transaction_date) AS m FROM d WHERE transaction_date IS NOT NULL),
+v AS (SELECT m, d.*, loaded_at < m + INTERVAL 1 MONTH AS known FROM m, d),
+then_ AS (SELECT m, sum(net) AS s FROM (
+            SELECT * FROM v WHERE known QUALIFY row_number() OVER (PARTITION BY m, transaction_id ORDER BY loaded_at DESC) = 1)
+          WHERE returned = 0 AND date_trunc('month', transaction_date) = m GROUP BY m),
+now_ AS (SELECT m, sum(net) AS s, sum(net) FILTER (WHERE first_load >= m + INTERVAL 1 MONTH) AS late FROM (
+           SELECT *, date_trunc('month', transaction_date) AS m, min(loaded_at) OVER (PARTITION BY transaction_id) AS first_load
+           FROM d QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC) = 1)
+         WHERE returned = 0 GROUP BY m)
+SELECT strftime(m.m, '%Y-%m') AS month, CAST(coalesce(t.s, 0) AS DECIMAL(20,2)) AS month_end_revenue,
+       CAST(coalesce(late, 0) AS DECIMAL(20,2)) AS late_sales,
+       CAST(coalesce(n.s, 0) - coalesce(t.s, 0) - coalesce(late, 0) AS DECIMAL(20,2)) AS corrections,
+       CAST(coalesce(n.s, 0) AS DECIMAL(20,2)) AS current_revenue
+FROM m LEFT JOIN then_ t ON t.m = m.m LEFT JOIN now_ n ON n.m = m.m"""

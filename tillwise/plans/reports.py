@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import cohorts, frequency, lifetime, quality, revenue, rfm, tiers
+from tillwise.operators import (affinity, cleaning, clusters, cohorts, frequency, lifetime, quality, restatement, revenue,
+                                rfm, tiers)
 from tillwise.operators.current import current_purchases, price_purchases
 from tillwise.operators.ranking import write_and_read
 from tillwise.sources.tables import (read_category_prices, read_purchases, read_shoppers)
@@ -328,6 +329,28 @@ def arrival_lag_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_lag_by_month(read_purchases(spark, data_dir))
 
 
+def unpriced_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatement.unpriced_purchases(current(spark, data_dir))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatement.revenue_restatement(read_purchases(spark, data_dir))
+
+
+def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_purchases(read_purchases(spark, data_dir), read_shoppers(spark, data_dir), read_category_prices(spark, data_dir))
+
+
+# ---------------------------------------------------------------- cross-selling and segments found in the data
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.category_affinity(clean_purchases(spark, data_dir))
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.customer_clusters(quantile_scores(spark, data_dir))
+
+
 # ---------------------------------------------------------------- customer master
 
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
