@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,12 @@ from tokenizers import Tokenizer
 
 from tillwise.operators.ranking import with_rank, write_and_read
 
-#: Words up to this many bytes are remembered with their tokens, and so many of them.
-SHORT_WORD, KNOWN_WORDS = 64, 600_000
+#: Words up to this many bytes are remembered with their tokens: so many, and as many older ones.
+SHORT_WORD, KNOWN_WORDS = 64, 700_000
+#: Byte-level models read each byte as a letter: visible characters of Latin-1 stand for
+#: themselves, the other bytes in turn for the letters from U+0100 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+LETTERS = dict(zip(_VISIBLE, map(chr, _VISIBLE))) | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
 #: Marks that end a word and have tokens of their own.
 MARKS = b".,;:!?)]}\"*#&%$+-/"
 
@@ -43,21 +48,37 @@ class WordTokens(dict):
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        probe = "Words, it's\n(A  probe)?!"
+        self.model, self.older = self.tokenizer.model, {}
+        self.codes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        probe = "Words, it's\n(Ä  pröbe)?! これは"
         self.by_word = self.whole(probe) == b"".join(map(self.__getitem__, probe.lower().encode().split()))
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def letters(self, word: str) -> bytes | None:
+        """Tokens of a word of letters alone, which the model takes as it is; None for any other."""
+        small = word.lower()
+        # Capital sigma has two small forms.
+        if not small.isalpha() or "\u03a3" in word or not is_normalized("NFC", word):
+            return None
+        return self.tokens(small.encode().decode("latin-1").translate(LETTERS))
+
+    def tokens(self, written: str) -> bytes:
+        codes = self.codes
+        return b"".join([codes[token.id] for token in self.model.tokenize(written)])
+
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(MARKS)
-        if word.isalpha():
-            ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(word.decode())])
-        elif len(stem) < len(word) and stem.decode().isalnum():
-            ids = self[stem] + self[word[len(stem):]]
-        else:
-            ids = self.whole(word.decode())
+        ids = self.older.get(word)
+        if ids is None and word.isalpha():
+            ids = self.tokens(word.decode())
+        elif ids is None:
+            text, stem = word.decode(), word.rstrip(MARKS)
+            if 0 < len(stem) < len(word) and stem.decode().isalnum():
+                ids = self[stem] + self[word[len(stem):]]
+            else:
+                ids = self.letters(text)
+                ids = self.whole(text) if ids is None else ids
         if len(word) <= SHORT_WORD:
             self[word] = ids
         return ids
@@ -66,6 +87,7 @@ class WordTokens(dict):
         if not self.by_word:
             return self.whole(text.decode())
         if len(self) > KNOWN_WORDS:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.lower().split()))
 
