@@ -45,3 +45,13 @@ def month_label(d: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def month_number(d: Column) -> Column:
+    """Months since year 0, so that calendar months can be counted and compared."""
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+def month_start(number: Column) -> Column:
+    """First day of the month with this :func:`month_number`."""
+    return F.make_date(F.floor(number / 12).cast("int"), (number % 12 + 1).cast("int"), F.lit(1))

@@ -97,6 +97,27 @@ def with_ranks(df: DataFrame, key: str, orders: dict[str, Column], count_col: st
     return out.drop("_n")
 
 
+def with_ranks_in_groups(df: DataFrame, group: str, key: str, orders: dict[str, Column], count_col: str) -> DataFrame:
+    """Like :func:`with_ranks`, but ranks and ``count_col`` count within each ``group``.
+
+    ``group`` and ``key`` together must be unique. All groups share one distributed sort, so a
+    large one is spread over tasks; there must be few groups (months, for example), since one
+    row of each is broadcast.
+    """
+    stored = write_and_read(df, "rank-input")
+    sizes = stored.groupBy(F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    stacked = stored.select(F.col(group).alias("_g"), F.col(key).alias("_k"), F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_o"), value.cast(SORT_VALUE).alias("_v")) for i, value in enumerate(orders.values())])))
+    ranked = with_rank(stacked, [F.col(c).asc() for c in ("_o", "_g", "_v", "_k")], "_r", count_col="_total")
+    rank = F.col("_r") - F.col("_o").cast("long") * F.expr(f"_total div {len(orders)}") - F.col("_start")
+    gathered = (ranked.join(F.broadcast(starts), "_g").groupBy("_g", "_k")
+                .agg(*[F.max(F.when(F.col("_o") == i, rank)).alias(name) for i, name in enumerate(orders)],
+                     F.max("_n").alias(count_col)))
+    return stored.join(gathered, (stored[group] == gathered["_g"]) & (stored[key] == gathered["_k"])).drop("_g", "_k")
+
+
 def ntile(rank: Column, n: Column, buckets: int = 4) -> Column:
     """SQL ``NTILE(buckets)`` from a 1-based rank and the row count: the first
     ``n mod buckets`` buckets hold one row more."""

@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions.labels import SEGMENTS, ordinal, segment
-from tillwise.functions.numeric import exact, pct
-from tillwise.operators.ranking import ntile, with_ranks
+from tillwise.functions.numeric import exact, month_number, month_start, pct
+from tillwise.operators.ranking import ntile, with_ranks, with_ranks_in_groups, write_and_read
 
 MONEY_SUM = T.DecimalType(20, 2)
 SCORE_COLUMNS = ["customer_id", "Recency", "Frequency", "Monetary", "R", "F", "M", "RFM_Score", "Segment"]
@@ -55,8 +55,8 @@ def _value_at(metric: str, position) -> F.Column:
     return F.max(F.when(_ascending_rank(metric) == position, F.col(metric)))
 
 
-def quartile_cut_values(ranked: DataFrame) -> DataFrame:
-    """One row: for R and M the values v(k) at ascending position floor(k(n-1)/4)+1."""
+def quartile_cut_values(ranked: DataFrame | GroupedData) -> DataFrame:
+    """One row, or one per group: for R and M the values v(k) at ascending position floor(k(n-1)/4)+1."""
     aggs = []
     for metric, tag in (("Recency", "r"), ("Monetary", "m")):
         for k in (1, 2, 3):
@@ -78,14 +78,18 @@ def rfm_quantile_scores(ranked: DataFrame) -> DataFrame:
     The cut values come from one scalar subquery over the ranked table.
     """
     cuts = quartile_cut_values(ranked)
-    edge = cuts.select(F.struct(*cuts.columns)).scalar()
+    return _scored(ranked, cuts.select(F.struct(*cuts.columns)).scalar())
+
+
+def _scored(ranked: DataFrame, edge: Column, *keep: str) -> DataFrame:
+    """Scores from ranks and the quartile values in ``edge``; columns in ``keep`` come first."""
     r = F.col("f_rank")
     n = F.col("n")
     f_score = F.when(n == 1, F.lit(1)).otherwise(
         F.greatest(F.lit(1), F.floor((F.lit(4) * (r - 1) + n - 2) / (n - 1)).cast("long")))
     m_q = _quartile(F.col("Monetary"), edge["m1"], edge["m2"], edge["m3"])
     r_q = _quartile(F.col("Recency"), edge["r1"], edge["r2"], edge["r3"])
-    scored = ranked.select("customer_id", "Recency", "Frequency", "Monetary",
+    scored = ranked.select(*keep, "customer_id", "Recency", "Frequency", "Monetary",
                            (F.lit(5) - r_q).cast("int").alias("R"),
                            f_score.cast("int").alias("F"),
                            m_q.cast("int").alias("M"))
@@ -202,4 +206,48 @@ def segment_migration(before: DataFrame, now: DataFrame) -> DataFrame:
              .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("num_customers")))
 
 
+def monthly_rfm_base(priced: DataFrame) -> DataFrame:
+    """The scored population as it stood at each month end: :func:`rfm_base` with a ``month`` number.
+
+    Purchases are first summed per customer and month, so what follows grows with customers
+    and months only. Recency counts from the latest sale of anyone by the month end.
+    """
+    is_kept = F.col("returned") == 0
+    monthly = write_and_read(
+        priced.where(F.col("transaction_date").isNotNull())
+        .groupBy("customer_id", month_number(F.col("transaction_date")).alias("month"))
+        .agg(F.count_if(is_kept).alias("orders"), F.sum(F.when(is_kept, F.col("net_amount"))).alias("spend"),
+             F.max(F.when(is_kept, F.col("transaction_date"))).alias("last"), F.max("transaction_date").alias("latest")),
+        "customer-months")
+    # One row per calendar month.
+    latest = monthly.groupBy("month").agg(F.max("latest").alias("latest"))
+    end = latest.agg(F.max("month")).scalar()
+    until = F.coalesce(F.lead("month").over(Window.orderBy("month")) - 1, end)
+    snapshots = latest.withColumn("until", until).select(F.explode(F.sequence("month", "until")).alias("month"), "latest")
+    past = Window.partitionBy("customer_id").orderBy("month")
+    known = (monthly.where((F.col("orders") > 0) & F.col("customer_id").isNotNull())
+             .select("customer_id", F.col("month").alias("since"), F.coalesce(F.lead("month").over(past) - 1, end).alias("until"),
+                     F.sum("orders").over(past).alias("Frequency"), F.max("last").over(past).alias("last"),
+                     F.coalesce(F.sum("spend").over(past), F.lit(0)).cast(MONEY_SUM).alias("Monetary")))
+    return (known.withColumn("month", F.explode(F.sequence("since", "until"))).join(F.broadcast(snapshots), "month")
+            .select("month", "customer_id", F.datediff("latest", "last").alias("Recency"), "Frequency", "Monetary"))
+
+
+def segment_history(priced: DataFrame) -> DataFrame:
+    """From which month to which each customer was in which segment, judged at every month end
+    by the quantile scores of all customers known by then."""
+    ranked = with_ranks_in_groups(monthly_rfm_base(priced), "month", "customer_id", {
+        "r_rank": -F.col("Recency"), "f_rank": F.col("Frequency"), "m_rank": F.col("Monetary")}, count_col="n")
+    cuts = quartile_cut_values(ranked.groupBy("month"))
+    edge = F.struct(*[c for c in cuts.columns if c != "month"])
+    scores = _scored(ranked.join(F.broadcast(cuts.select("month", edge.alias("edge"))), "month"), F.col("edge"), "month")
+    # Without gaps between a customer's months, month minus position within a segment is fixed in a run.
+    position = F.row_number().over(Window.partitionBy("customer_id", "Segment").orderBy("month"))
+    label = lambda month: F.date_format(month_start(month), "yyyy-MM")
+    return (scores.withColumn("run", F.col("month") - position).groupBy("customer_id", "Segment", "run")
+            .agg(F.min("month").alias("first"), F.max("month").alias("last"), F.count(F.lit(1)).cast("int").alias("num_months"))
+            .select("customer_id", "Segment", label(F.col("first")).alias("from_month"), label(F.col("last")).alias("to_month"),
+                    "num_months"))
+
+
 AS_OF_DEFAULT = "2024-06-30"

@@ -248,6 +248,47 @@ def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_category_prices(spark, data_dir), job_dir(spark, "dashboard_job", data_dir))
 
 
+# ---------------------------------------------------------------- win-back mailing
+
+#: One customer in so many gets no mail, to measure what the mailing changes.
+CONTROL_SHARE = 10
+
+
+def plan_winback(spark: SparkSession, shoppers: DataFrame, purchases: DataFrame, category_prices: DataFrame,
+                 out_dir: str) -> DataFrame:
+    """Write ``mailing_list`` and ``control_group`` under ``out_dir`` and return both together.
+
+    Listed are known customers at risk of leaving, each with the category they bought most
+    often. A hash of the id picks the control group, so a customer stays in their group.
+    """
+    scratch = scratch_path(spark, "winback")
+    try:
+        _write(price_purchases(current_purchases(cleaning.repair_purchases(purchases, shoppers, category_prices)))
+               .select("customer_id", cleaning.STORED_ID, "transaction_date", "category", "returned", "net_amount"),
+               f"{scratch}/purchases")
+        sales = spark.read.parquet(f"{scratch}/purchases")
+        as_stored = sales.withColumn("customer_id", F.col(cleaning.STORED_ID))
+        at_risk = lifetime.churn_risk(lifetime.customer_stats(as_stored), shoppers)
+        bought = (sales.where("returned = 0 and category is not null and customer_id is not null").groupBy("customer_id", "category")
+                  .agg((-F.count(F.lit(1))).alias("fewest"), (-F.coalesce(F.sum("net_amount"), F.lit(0))).alias("least")))
+        favourite = bought.groupBy("customer_id").agg(F.min(F.struct("fewest", "least", "category"))["category"].alias("offer_category"))
+        held_back = F.pmod(F.xxhash64(F.lit("win-back"), "customer_id"), F.lit(CONTROL_SHARE)) == 0
+        _write(at_risk.join(favourite, "customer_id", "left")
+               .select("customer_id", "days_since", "total_spend", "loyalty_tier", "region", "offer_category",
+                       F.when(held_back, "control").otherwise("mail").alias("campaign_group")), f"{scratch}/campaign")
+        campaign = spark.read.parquet(f"{scratch}/campaign")
+        for group, name in (("mail", "mailing_list"), ("control", "control_group")):
+            _write(campaign.where(F.col("campaign_group") == group), f"{out_dir}/{name}")
+    finally:
+        remove_own(spark, scratch)
+    return spark.read.parquet(f"{out_dir}/mailing_list", f"{out_dir}/control_group")
+
+
+def winback_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_winback(spark, read_shoppers(spark, data_dir), read_purchases(spark, data_dir),
+                        read_category_prices(spark, data_dir), job_dir(spark, "winback_campaign_job", data_dir))
+
+
 # ---------------------------------------------------------------- SQL reports
 
 def sql_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -649,3 +649,89 @@ SELECT strftime(m.m, '%Y-%m') AS month, CAST(coalesce(t.s, 0) AS DECIMAL(20,2))
        CAST(coalesce(n.s, 0) - coalesce(t.s, 0) - coalesce(late, 0) AS DECIMAL(20,2)) AS corrections,
        CAST(coalesce(n.s, 0) AS DECIMAL(20,2)) AS current_revenue
 FROM m LEFT JOIN then_ t ON t.m = m.m LEFT JOIN now_ n ON n.m = m.m"""
+
+# Every customer at every month end, scored among all customers known by then.
+REPORT_SQL["segment_history"] = f"""WITH {PRICED_CTE},
+m AS (SELECT last_day(unnest(generate_series(date_trunc('month', min(transaction_date)), max(transaction_date), INTERVAL 1 MONTH))::DATE) AS e
+      FROM cur),
+s AS (SELECT e, customer_id, datediff('day', max(transaction_date), (SELECT max(transaction_date) FROM cur WHERE transaction_date <= e)) AS r,
+             count(*) AS f, coalesce(sum(net_amount), 0) AS v
+      FROM m JOIN k ON transaction_date <= e WHERE customer_id IS NOT NULL GROUP BY e, customer_id),
+q AS (SELECT *, count(*) OVER (PARTITION BY e) AS n, row_number() OVER (PARTITION BY e ORDER BY f, customer_id) AS fr,
+             row_number() OVER (PARTITION BY e ORDER BY r) AS rr, row_number() OVER (PARTITION BY e ORDER BY v) AS vr FROM s),
+c AS (SELECT e, max(r) FILTER (rr = (n-1)//4+1) AS r1, max(r) FILTER (rr = 2*(n-1)//4+1) AS r2, max(r) FILTER (rr = 3*(n-1)//4+1) AS r3,
+             max(v) FILTER (vr = (n-1)//4+1) AS v1, max(v) FILTER (vr = 2*(n-1)//4+1) AS v2, max(v) FILTER (vr = 3*(n-1)//4+1) AS v3
+      FROM q GROUP BY e),
+z AS (SELECT q.e, customer_id, 4 - (r > r1)::INT - (r > r2)::INT - (r > r3)::INT + 1 + (v > v1)::INT + (v > v2)::INT + (v > v3)::INT
+             + CASE WHEN n = 1 THEN 1 ELSE greatest(1, (4 * (fr - 1) + n - 2) // (n - 1)) END AS score FROM q JOIN c ON q.e = c.e),
+g AS (SELECT *, {SEGMENT_OF.format(s='score')} AS "Segment" FROM z),
+runs AS (SELECT *, year(e) * 12 + month(e) - row_number() OVER (PARTITION BY customer_id, "Segment" ORDER BY e) AS run FROM g)
+SELECT customer_id, "Segment", strftime(min(e), '%Y-%m') AS from_month, strftime(max(e), '%Y-%m') AS to_month,
+       CAST(count(*) AS INTEGER) AS num_months FROM runs GROUP BY customer_id, "Segment", run"""
+
+REPORT_SQL["repurchase_curve"] = f"""WITH {CURRENT_CTE},
+d AS (SELECT DISTINCT customer_id, transaction_date AS d FROM cur
+      WHERE returned = 0 AND customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+f AS (SELECT customer_id, min(d) AS a FROM d GROUP BY customer_id),
+t AS (SELECT f.customer_id, a, min(d) AS b FROM f LEFT JOIN d ON d.customer_id = f.customer_id AND d > a GROUP BY 1, 2),
+w AS (SELECT datediff('day', a, coalesce(b, (SELECT max(transaction_date) FROM cur))) AS days, b IS NOT NULL AS again FROM t),
+x AS (SELECT days, count(*) AS bought_again FROM w WHERE again GROUP BY days),
+y AS (SELECT x.days, (SELECT count(*) FROM w WHERE w.days >= x.days) AS at_risk, bought_again FROM x)
+SELECT CAST(days AS INTEGER) AS days, at_risk, bought_again,
+       1 - product(1 - bought_again / at_risk) OVER (ORDER BY days) AS repeat_share FROM y"""
+
+# Each month beside the one before it, customer by customer.
+REPORT_SQL["revenue_change_drivers"] = f"""WITH {PRICED_CTE},
+s AS (SELECT customer_id, date_trunc('month', transaction_date)::DATE AS m, coalesce(sum(net_amount), 0) AS v
+      FROM k WHERE transaction_date IS NOT NULL GROUP BY ALL),
+m AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH))::DATE AS m FROM s),
+first AS (SELECT customer_id, min(m) AS f FROM s GROUP BY customer_id),
+pairs AS (SELECT m.m, c.customer_id, c.f, now_.v AS now_v, before.v AS before_v
+          FROM m JOIN first c ON c.f <= m.m
+          LEFT JOIN s now_ ON now_.customer_id IS NOT DISTINCT FROM c.customer_id AND now_.m = m.m
+          LEFT JOIN s before ON before.customer_id IS NOT DISTINCT FROM c.customer_id AND before.m = m.m - INTERVAL 1 MONTH),
+x AS (SELECT *, coalesce(now_v, 0) - coalesce(before_v, 0) AS d, customer_id IS NOT NULL AS known FROM pairs)
+SELECT strftime(m.m, '%Y-%m') AS month, {', '.join(f"CAST(coalesce(sum(d) FILTER ({rule}), 0) AS DECIMAL(20,2)) AS {name}" for name, rule in {
+    'revenue_change': 'true', 'new_customers': 'known AND f = m.m', 'won_back': 'known AND f < m.m AND before_v IS NULL',
+    'lost': 'known AND now_v IS NULL', 'spent_more': 'known AND now_v IS NOT NULL AND before_v IS NOT NULL AND d > 0',
+    'spent_less': 'known AND now_v IS NOT NULL AND before_v IS NOT NULL AND d < 0', 'guests': 'NOT known'}.items())}
+FROM m LEFT JOIN x ON x.m = m.m GROUP BY m.m"""
+
+REPORT_SQL["acquisition_channels"] = f"""WITH {CLEAN_CTE},
+b AS (SELECT *, CAST(coalesce(TRY_CAST(round(unit_price * quantity * (1 - discount), 2) AS DECIMAL(10,2)), 0) AS DECIMAL(20,2)) AS net
+      FROM clean WHERE returned = 0 AND customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+f AS (SELECT customer_id, channel FROM b QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY transaction_date, transaction_id) = 1),
+c AS (SELECT f.customer_id, f.channel, count(*) AS n, sum(net) AS r FROM f JOIN b ON b.customer_id = f.customer_id GROUP BY 1, 2)
+SELECT channel, count(*) AS customers, {pct('count(*) FILTER (n > 1)', 'count(*)')} AS repeat_pct,
+       CAST(sum(r) AS DECIMAL(20,2)) AS revenue, median(CAST(r AS DOUBLE)) AS median_revenue FROM c GROUP BY channel"""
+
+# Every month end reads the records loaded by then on their own.
+REPORT_SQL["churn_training_set"] = f"""WITH {CURRENT_CTE},
+m AS (SELECT last_day(unnest(generate_series(date_trunc('month', min(transaction_date)), max(transaction_date), INTERVAL 1 MONTH))::DATE) AS e
+      FROM purchases),
+v AS (SELECT e, p.*, TRY_CAST(round(unit_price * quantity * (1 - discount), 2) AS DECIMAL(10,2)) AS net
+      FROM m JOIN purchases p ON loaded_at < e + INTERVAL 1 DAY WHERE e + 90 <= (SELECT max(transaction_date) FROM cur)
+      QUALIFY row_number() OVER (PARTITION BY e, transaction_id ORDER BY loaded_at DESC) = 1),
+g AS (SELECT customer_id, e, max(transaction_date) FILTER (returned = 0) AS last_, count(*) FILTER (returned = 0) AS num_orders,
+             coalesce(sum(net) FILTER (returned = 0), 0) AS s, count(*) FILTER (returned = 1) AS num_returned
+      FROM v WHERE transaction_date <= e AND customer_id IS NOT NULL GROUP BY 1, 2)
+SELECT customer_id, e AS month_end, CAST(datediff('day', last_, e) AS INTEGER) AS recency_days, num_orders,
+       CAST(s AS DECIMAL(20,2)) AS total_spend, num_returned,
+       NOT EXISTS (SELECT 1 FROM cur c WHERE c.customer_id = g.customer_id AND c.returned = 0
+                   AND c.transaction_date > e AND c.transaction_date <= e + 90) AS churned
+FROM g WHERE num_orders > 0"""
+
+
+def _profile_sql(table: str, column: str) -> str:
+    text = {"loaded_at": "strftime({}, '%Y-%m-%d %H:%M:%S.%f')"}.get(column, "CAST({} AS VARCHAR)")
+    c = f'"{column}"'
+    counts = f"(SELECT {c} AS v, count(*) AS n FROM {table} WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS num_rows, count(*) - count({c}) AS num_nulls, "
+            f"count(DISTINCT {c}) AS num_distinct, {text.format(f'min({c})')} AS min_value, {text.format(f'max({c})')} AS max_value, "
+            f"(SELECT {text.format('v')} FROM {counts}) AS top_value, coalesce((SELECT n FROM {counts}), 0) AS top_rows FROM {table}")
+
+
+REPORT_SQL["column_profile"] = " UNION ALL ".join(_profile_sql(table, column) for table, columns in {
+    "shoppers": ["customer_id", "age", "gender", "region", "signup_date", "loyalty_tier"],
+    "purchases": ["transaction_id", "customer_id", "transaction_date", "category", "quantity", "unit_price", "discount",
+                  "channel", "returned", "loaded_at"]}.items() for column in columns)

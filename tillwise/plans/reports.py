@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import (affinity, cleaning, clusters, cohorts, frequency, lifetime, quality, restatement, revenue,
-                                rfm, tiers)
+from tillwise.operators import (affinity, cleaning, clusters, cohorts, frequency, known, lifetime, profile, quality,
+                                restatement, revenue, rfm, tiers)
 from tillwise.operators.current import current_purchases, price_purchases
 from tillwise.operators.ranking import write_and_read
 from tillwise.sources.tables import (read_category_prices, read_purchases, read_shoppers)
@@ -249,6 +249,10 @@ def segment_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_tier_crosstab(scores, tiers.spend_bins(s))
 
 
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.segment_history(priced(spark, data_dir))
+
+
 # ---------------------------------------------------------------- spend tiers
 
 def spend_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,8 +297,24 @@ def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.customers_without_orders(current(spark, data_dir), read_shoppers(spark, data_dir))
 
 
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.repurchase_curve(current(spark, data_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.revenue_change_drivers(priced(spark, data_dir))
+
+
+def acquisition_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.acquisition_channels(price_purchases(clean_purchases(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- data quality
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.column_profile({"shoppers": read_shoppers(spark, data_dir), "purchases": read_purchases(spark, data_dir)})
+
+
 def _quarantined(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     from tillwise.plans.jobs import job_dir
     path = f"{job_dir(rows.sparkSession, name, data_dir)}/quarantine"
@@ -407,6 +427,14 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.churn_prediction(priced(spark, data_dir))
 
 
+def churn_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return known.churn_training_set(read_purchases(spark, data_dir))
+
+
+def spend_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return known.spend_prediction(read_shoppers(spark, data_dir), read_purchases(spark, data_dir))
+
+
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillwise.operators import models
     return models.revenue_forecast(revenue.monthly_revenue_series(priced(spark, data_dir)))
