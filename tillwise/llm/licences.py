@@ -49,6 +49,13 @@ PASSAGES = (
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
              "redistributions of source code must retain"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose", "with or without fee"),
+    # Clauses that only the full texts hold, so that these are found without their titles too.
+    Template("gpl", "verbatim copies of the program s source code as you receive it", "free software"),
+    Template("agpl", "all users interacting with it remotely through a computer network", "corresponding source"),
+    Template("lgpl", "verbatim copies of the library s complete source code as you receive it", "work that uses the library"),
+    Template("apache", "perpetual worldwide non exclusive no charge royalty free irrevocable copyright license",
+             "each contributor hereby grants to you"),
+    Template("mpl", "covered software is provided under this license on an as is basis", "source code form"),
 )
 
 
