@@ -21,26 +21,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.operators.lifetime import customer_stats, snapshot_value
+from tillwise.operators.lifetime import snapshot_value, stats_from_sums
+from tillwise.operators.ranking import write_and_read
 
 CHURN_HORIZON_DAYS = 90
 FEATURES = ["recency_days", "log_orders", "log_spend", "tenure_days", "return_share", "log_avg_order"]
 
 
-def churn_features(priced: DataFrame, as_of: Column) -> DataFrame:
-    """Per customer, features from purchases made on or before ``as_of``."""
-    past = priced.where(F.col("transaction_date") <= as_of)
-    stats = customer_stats(past, snapshot=as_of)
-    returns = (past.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-               .agg(F.avg(F.when(F.col("returned") == 1, 1.0).otherwise(0.0)).alias("return_share")))
-    return (stats.where(F.col("recency_days").isNotNull()).join(returns, "customer_id", "left")
+def customer_days(priced: DataFrame) -> DataFrame:
+    """Purchases summed per customer and day and written once, so that features as of any date
+    are taken from a narrow table instead of the purchases."""
+    is_kept = F.col("returned") == 0
+    return write_and_read(
+        priced.where(F.col("transaction_date").isNotNull()).groupBy("customer_id", "transaction_date")
+        .agg(F.count_if(is_kept).alias("orders"), F.sum(F.when(is_kept, F.col("net_amount"))).alias("net"),
+             F.count(F.when(is_kept, F.col("net_amount"))).alias("priced_orders"),
+             F.count_if(F.col("returned") == 1).alias("returns"), F.count(F.lit(1)).alias("purchases")),
+        "customer-days")
+
+
+def churn_features(days: DataFrame, as_of: Column) -> DataFrame:
+    """Per customer, features from purchases made on or before ``as_of``, and whether they
+    bought ``later``. ``days`` is :func:`customer_days`."""
+    past, sold = F.col("transaction_date") <= as_of, F.col("orders") > 0
+    total = lambda name: F.sum(F.when(past, F.col(name)))
+    sums = days.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        total("net").alias("_net"), total("priced_orders").alias("_net_n"), total("orders").alias("num_orders"),
+        F.min(F.when(past & sold, F.col("transaction_date"))).alias("first_order"),
+        F.max(F.when(past & sold, F.col("transaction_date"))).alias("last_order"),
+        (total("returns") / total("purchases")).alias("return_share"), F.max(~past & sold).alias("later"))
+    return (stats_from_sums(sums.where(F.col("num_orders") > 0), as_of, "return_share", "later")
             .select("customer_id", "recency_days", "num_orders", "total_spend",
                     F.col("recency_days").cast("double").alias("recency_days_f"),
                     F.log1p(F.col("num_orders").cast("double")).alias("log_orders"),
                     F.log1p(F.greatest(F.col("total_spend").cast("double"), F.lit(0.0))).alias("log_spend"),
-                    F.col("tenure_days").cast("double").alias("tenure_days_f"),
-                    F.coalesce(F.col("return_share"), F.lit(0.0)).alias("return_share"),
-                    F.log1p(F.greatest(F.coalesce(F.col("avg_order"), F.lit(0.0)), F.lit(0.0))).alias("log_avg_order")))
+                    F.col("tenure_days").cast("double").alias("tenure_days_f"), "return_share",
+                    F.log1p(F.greatest(F.coalesce(F.col("avg_order"), F.lit(0.0)), F.lit(0.0))).alias("log_avg_order"),
+                    "later"))
 
 
 def model_input(features: DataFrame) -> DataFrame:
@@ -49,16 +66,14 @@ def model_input(features: DataFrame) -> DataFrame:
             .withColumn("tenure_days", F.col("tenure_days_f")))
 
 
+def _training_set(days: DataFrame, horizon_days: int) -> DataFrame:
+    features = churn_features(days, F.date_sub(snapshot_value(days), horizon_days))
+    return features.withColumn("label", F.when(F.col("later"), 0.0).otherwise(1.0)).drop("later")
+
+
 def churn_training_set(priced: DataFrame, horizon_days: int = CHURN_HORIZON_DAYS) -> DataFrame:
     """Features as of (snapshot - horizon), labelled 1 when no kept purchase followed within the horizon."""
-    snap = snapshot_value(priced)
-    cutoff = F.date_sub(snap, horizon_days)
-    feats = churn_features(priced, cutoff)
-    later = (priced.where((F.col("returned") == 0) & (F.col("transaction_date") > cutoff)
-                          & (F.col("transaction_date") <= snap) & F.col("customer_id").isNotNull())
-             .select("customer_id").distinct().withColumn("_active", F.lit(1)))
-    return (feats.join(later, "customer_id", "left")
-            .withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0)).drop("_active"))
+    return _training_set(customer_days(priced), horizon_days)
 
 
 def fit_churn_model(training: DataFrame) -> PipelineModel:
@@ -70,8 +85,10 @@ def fit_churn_model(training: DataFrame) -> PipelineModel:
 
 def churn_prediction(priced: DataFrame, horizon_days: int = CHURN_HORIZON_DAYS) -> DataFrame:
     """Probability that each buying customer makes no kept purchase in the next ``horizon_days``."""
-    model = fit_churn_model(churn_training_set(priced, horizon_days))
-    current = churn_features(priced, snapshot_value(priced))
+    days = customer_days(priced)
+    # Fitting reads the training set several times: stored, it has one row per customer.
+    model = fit_churn_model(write_and_read(_training_set(days, horizon_days), "churn-training"))
+    current = churn_features(days, snapshot_value(days))
     scored = model.transform(model_input(current))
     return scored.select(
         "customer_id", F.col("recency_days").cast("int").alias("recency_days"), "num_orders", "total_spend",
