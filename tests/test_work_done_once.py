@@ -30,3 +30,23 @@ def _plan(df):
 def test_churn_features_do_not_search_the_latest_deliveries_again(spark):
     training = models.churn_training_set(price_purchases(current_purchases(_purchases(spark))))
     assert training.count() == 7 and "Window" not in _plan(training)
+
+
+def test_scores_by_counted_quartiles_equal_scores_by_rank(spark):
+    rng = random.Random(5)
+    rows = [(f"C{i:03}", rng.randrange(30), rng.randrange(1, 4), Decimal(rng.randrange(5000)) / 4) for i in range(203)]
+    base = spark.createDataFrame(rows, "customer_id string, Recency int, Frequency long, Monetary decimal(20,2)")
+    scores = rfm.rfm_quantile_scores(base)
+    got = {r.customer_id: (r.R, r.F, r.M) for r in scores.collect()}
+    stored = {r.customer_id: r for r in base.collect()}
+    at = [k * (len(rows) - 1) // 4 for k in (1, 2, 3)]
+
+    def score(key):
+        values = sorted(key(r) for r in stored.values())
+        return {c: 1 + sum(key(r) > values[i] for i in at) for c, r in stored.items()}
+
+    recency, monetary = score(lambda r: r.Recency), score(lambda r: r.Monetary)
+    frequency = score(lambda r: (r.Frequency, r.customer_id))
+    assert got == {c: (5 - recency[c], frequency[c], monetary[c]) for c in stored}
+    # No rank is gathered per customer.
+    assert "SortMergeJoin" not in _plan(scores) and "ShuffledHashJoin" not in _plan(scores)
