@@ -50,3 +50,11 @@ def test_scores_by_counted_quartiles_equal_scores_by_rank(spark):
     assert got == {c: (5 - recency[c], frequency[c], monetary[c]) for c in stored}
     # No rank is gathered per customer.
     assert "SortMergeJoin" not in _plan(scores) and "ShuffledHashJoin" not in _plan(scores)
+
+
+def test_exported_files_are_limited_in_size_and_each_has_a_header(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(csv_io, "FILE_RECORDS", 7)
+    rows = _purchases(spark).coalesce(1)
+    csv_io.export_csv(rows, f"{out_dir}/csv")
+    assert len(spark.read.text(f"{out_dir}/csv").inputFiles()) == 9
+    assert sorted(csv_io.read_csv(spark, f"{out_dir}/csv", rows.schema).collect()) == sorted(rows.collect())
