@@ -58,3 +58,8 @@ def test_exported_files_are_limited_in_size_and_each_has_a_header(spark, out_dir
     csv_io.export_csv(rows, f"{out_dir}/csv")
     assert len(spark.read.text(f"{out_dir}/csv").inputFiles()) == 9
     assert sorted(csv_io.read_csv(spark, f"{out_dir}/csv", rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_sql_views_hold_stored_purchases(spark):
+    register_views(spark.createDataFrame([], SHOPPER_SCHEMA), _purchases(spark))
+    assert spark.table("purchases").count() == 60 and "Window" not in _plan(spark.table("purchases"))

@@ -114,8 +114,10 @@ def register_views(shoppers: DataFrame, purchases: DataFrame) -> None:
     """Declare the typed views the SQL reports read."""
     from tillwise.operators import lifetime, rfm
     from tillwise.operators.current import current_purchases, price_purchases
-    priced = price_purchases(current_purchases(purchases))
-    stats = lifetime.customer_stats(priced)
+    from tillwise.operators.ranking import write_and_read
+    # Most statements read the purchases, some twice: finding the latest deliveries is done once.
+    priced = write_and_read(price_purchases(current_purchases(purchases)), "report-purchases")
+    stats = write_and_read(lifetime.customer_stats(priced), "report-customers")
     priced.createOrReplaceTempView("purchases")
     shoppers.createOrReplaceTempView("customers")
     stats.createOrReplaceTempView("customer_stats")
