@@ -63,3 +63,7 @@ def test_exported_files_are_limited_in_size_and_each_has_a_header(spark, out_dir
 def test_sql_views_hold_stored_purchases(spark):
     register_views(spark.createDataFrame([], SHOPPER_SCHEMA), _purchases(spark))
     assert spark.table("purchases").count() == 60 and "Window" not in _plan(spark.table("purchases"))
+
+
+def test_months_of_the_training_set_are_summed_where_they_are_listed(spark):
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, month", _plan(known.churn_training_set(_purchases(spark))))

@@ -54,21 +54,23 @@ def churn_training_set(purchases: DataFrame, days: int = HORIZON_DAYS) -> DataFr
     # The last month that ended ``days`` before the snapshot date.
     end = month_number(F.date_sub(spans.agg(F.max("latest")).scalar(), days - 1)) - 1
     month_end = F.last_day(month_start(F.col("month")))
-    buyers = spans.where(F.col("customer_id").isNotNull()).withColumn("end", F.least(F.col("until") - 1, end))
-    known = (buyers.where(F.col("since") <= F.col("end"))
-             .select("customer_id", F.explode(F.sequence("since", "end")).alias("month"), "orders", "spend", "last", "returns"))
-    came_back = (buyers.where(F.col("first_kept").isNotNull())
-                 .select("customer_id", F.explode(F.sequence(F.col("sold") - (days // 28 + 1), F.col("sold") - 1)).alias("month"),
-                         "first_kept")
-                 .where(F.col("first_kept") <= F.date_add(month_end, days))
-                 .select("customer_id", "month", F.lit(True).alias("active")))
-    return (known.unionByName(came_back, allowMissingColumns=True).groupBy("customer_id", "month")
-            .agg(F.coalesce(F.sum("orders"), F.lit(0)).alias("num_orders"), F.sum("spend").alias("spend"), F.max("last").alias("last"),
-                 F.sum("returns").alias("num_returned"), F.max("active").alias("active"))
+    # Spans are dealt by customer before their months are listed, so the listed months, which
+    # are many more, are summed where they are.
+    buyers = spans.where(F.col("customer_id").isNotNull()).repartition("customer_id")
+    none, last_known = F.array().cast("array<int>"), F.least(F.col("until") - 1, end)
+    known = F.when(F.col("since") <= last_known, F.sequence("since", last_known)).otherwise(none)
+    before = F.when(F.col("first_kept").isNotNull(), F.sequence(F.col("sold") - (days // 28 + 1), F.col("sold") - 1)).otherwise(none)
+    months = buyers.select("*", F.size(known).alias("num_known"), F.posexplode(F.concat(known, before)).alias("place", "month"))
+    if_known = lambda name: F.when(F.col("place") < F.col("num_known"), F.col(name))
+    came_back = (F.col("place") >= F.col("num_known")) & (F.col("first_kept") <= F.date_add(month_end, days))
+    return (months.groupBy("customer_id", "month")
+            .agg(F.coalesce(F.sum(if_known("orders")), F.lit(0)).alias("num_orders"), F.sum(if_known("spend")).alias("spend"),
+                 F.max(if_known("last")).alias("last"), F.sum(if_known("returns")).alias("num_returned"),
+                 F.coalesce(F.max(came_back), F.lit(False)).alias("active"))
             .where("num_orders > 0")
             .select("customer_id", month_end.alias("month_end"), F.datediff(month_end, "last").alias("recency_days"), "num_orders",
                     F.coalesce("spend", F.lit(0)).cast(MONEY_SUM).alias("total_spend"), "num_returned",
-                    F.col("active").isNull().alias("churned")))
+                    (~F.col("active")).alias("churned")))
 
 
 #: Shares of a customer's spend so far among which the estimate of the next months' spend is chosen.
