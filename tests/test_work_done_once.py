@@ -67,3 +67,10 @@ def test_sql_views_hold_stored_purchases(spark):
 
 def test_months_of_the_training_set_are_summed_where_they_are_listed(spark):
     assert not re.search(r"hashpartitioning\(customer_id#\d+, month", _plan(known.churn_training_set(_purchases(spark))))
+
+
+def test_new_months_are_written_without_a_staged_copy(spark, out_dir, monkeypatch):
+    staged = []
+    monkeypatch.setattr(archive, "swap_partitions", lambda *args: staged.append(args))
+    report = archive.merge_deliveries(spark, f"{out_dir}/archive", _purchases(spark)).collect()
+    assert not staged and sum(r.added for r in report) == 60 == archive.read_archive(spark, f"{out_dir}/archive").count()
