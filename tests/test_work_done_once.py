@@ -6,13 +6,17 @@ import datetime as dt
 import random
 import re
 from decimal import Decimal
+from pathlib import Path
 
-from tillwise.operators import known, models, rfm
+from pyspark.sql import functions as F
+
+from tillwise.operators import known, lifetime, models, quality, rfm
 from tillwise.operators.current import current_purchases, price_purchases
-from tillwise.plans import archive
+from tillwise.plans import archive, jobs
 from tillwise.plans.sql_reports import register_views
 from tillwise.sources import csv_io
-from tillwise.sources.tables import PURCHASE_SCHEMA, SHOPPER_SCHEMA
+from tillwise.sources.tables import CATEGORY_PRICE_SCHEMA, PURCHASE_SCHEMA, SHOPPER_SCHEMA
+from tillwise.streaming import incremental
 
 
 def _purchases(spark, n=60):
@@ -74,3 +78,15 @@ def test_new_months_are_written_without_a_staged_copy(spark, out_dir, monkeypatc
     monkeypatch.setattr(archive, "swap_partitions", lambda *args: staged.append(args))
     report = archive.merge_deliveries(spark, f"{out_dir}/archive", _purchases(spark)).collect()
     assert not staged and sum(r.added for r in report) == 60 == archive.read_archive(spark, f"{out_dir}/archive").count()
+
+
+def test_customer_features_store_only_what_purchases_count_for(spark, out_dir):
+    first = _purchases(spark)
+    moved = first.where("transaction_id = 'T1'").withColumns({"customer_id": F.lit("C2"), "loaded_at": F.lit(dt.datetime(2024, 7, 1))})
+    for epoch, batch in enumerate([first, moved.unionByName(first.limit(9)), moved]):
+        incremental.customer_stats_batch(batch, epoch, out_dir)
+    got = {r.customer_id: r.num_orders for r in incremental.read_customer_stats(spark, out_dir).collect()}
+    want = lifetime.customer_stats(price_purchases(current_purchases(first.unionByName(moved))))
+    assert got == {r.customer_id: r.num_orders for r in want.collect()}
+    stored = {f.parent for f in Path(out_dir).rglob("*.parquet")}
+    assert stored and not any("category" in spark.read.parquet(str(folder)).columns for folder in stored)
