@@ -90,3 +90,12 @@ def test_customer_features_store_only_what_purchases_count_for(spark, out_dir):
     assert got == {r.customer_id: r.num_orders for r in want.collect()}
     stored = {f.parent for f in Path(out_dir).rglob("*.parquet")}
     assert stored and not any("category" in spark.read.parquet(str(folder)).columns for folder in stored)
+
+
+def test_the_dashboard_stores_no_purchase_ids(spark, out_dir, monkeypatch):
+    written, write = [], jobs._write
+    monkeypatch.setattr(jobs, "_write", lambda df, path: (written.extend(df.columns), write(df, path)))
+    sales = jobs.build_dashboard(spark, spark.createDataFrame([], SHOPPER_SCHEMA), _purchases(spark),
+                                 spark.createDataFrame([], CATEGORY_PRICE_SCHEMA), out_dir)
+    assert sales.agg(F.sum("num_purchases"), F.sum("net_revenue")).first()[:] == (60, Decimal("265.00"))
+    assert "customer_id" in written and "transaction_id" not in written

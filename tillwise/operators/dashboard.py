@@ -10,6 +10,8 @@ from tillwise.functions.numeric import month_label
 from tillwise.operators.cleaning import clean_regions
 
 DIMENSIONS = ["transaction_date", "category", "channel", "region", "loyalty_tier"]
+#: What the dashboard tables need to know of a priced purchase.
+SALE_COLUMNS = ["customer_id", *DIMENSIONS[:3], "quantity", "returned", "net_amount"]
 
 
 def daily_sales(priced: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -21,12 +23,13 @@ def daily_sales(priced: DataFrame, shoppers: DataFrame) -> DataFrame:
     """
     sold = F.col("returned") == 0
     sums = {"num_purchases": F.count(F.lit(1)), "num_returned": F.count_if(F.col("returned") == 1),
-            "units": F.sum(F.when(sold, F.col("quantity").cast("long"))), "net_revenue": F.sum("net_amount")}
+            "units": F.sum(F.when(sold, F.col("quantity").cast("long"))), "cents": F.sum((F.col("net_amount") * 100).cast("long"))}
     per_customer = priced.groupBy("customer_id", *DIMENSIONS[:3]).agg(*[x.alias(name) for name, x in sums.items()])
     known = clean_regions(shoppers).select("customer_id", "region", "loyalty_tier").dropDuplicates(["customer_id"])
     total = lambda name, kind: F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
     return (per_customer.join(known, "customer_id", "left").groupBy(*DIMENSIONS)
-            .agg(*[total(name, "long") for name in ("num_purchases", "num_returned", "units")], total("net_revenue", T.DecimalType(20, 2))))
+            .agg(*[total(name, "long") for name in ("num_purchases", "num_returned", "units")],
+                 (total("cents", T.DecimalType(20, 0)) / 100).cast(T.DecimalType(20, 2)).alias("net_revenue")))
 
 
 def calendar(sales: DataFrame) -> DataFrame:
