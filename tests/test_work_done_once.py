@@ -99,3 +99,14 @@ def test_the_dashboard_stores_no_purchase_ids(spark, out_dir, monkeypatch):
                                  spark.createDataFrame([], CATEGORY_PRICE_SCHEMA), out_dir)
     assert sales.agg(F.sum("num_purchases"), F.sum("net_revenue")).first()[:] == (60, Decimal("265.00"))
     assert "customer_id" in written and "transaction_id" not in written
+
+
+def test_deliveries_are_not_sorted_before_they_are_shuffled(spark):
+    limit = "spark.sql.optimizer.windowGroupLimitThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1000")
+    try:
+        plan = _plan(current_purchases(_purchases(spark)))
+    finally:
+        spark.conf.set(limit, before)
+    assert "Sort" in plan and "Sort" not in plan.split("Exchange")[-1]
