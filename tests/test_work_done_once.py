@@ -101,6 +101,11 @@ def test_the_dashboard_stores_no_purchase_ids(spark, out_dir, monkeypatch):
     assert "customer_id" in written and "transaction_id" not in written
 
 
+def test_key_rules_shuffle_purchases_once(spark):
+    found = quality.key_violations(_purchases(spark), spark.createDataFrame([], SHOPPER_SCHEMA))
+    assert found.count() == 7 and _plan(found).count("Exchange hashpartitioning(transaction_id") == 1
+
+
 def test_deliveries_are_not_sorted_before_they_are_shuffled(spark):
     limit = "spark.sql.optimizer.windowGroupLimitThreshold"
     before = spark.conf.get(limit)

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tillwise.functions.labels import CHANNELS, GENDERS, LOYALTY_TIERS, REGIONS
 from tillwise.functions.numeric import month_label, utc_date
+from tillwise.operators.current import deal
 
 
 def key_violations(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -18,29 +19,29 @@ def key_violations(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     shopper.
 
     One window over ``transaction_id`` gives both each id's delivery count and its current
-    delivery (latest ``loaded_at``), so the purchases are shuffled once.
+    delivery (latest ``loaded_at``). What the rules count is then summed per key, whether it
+    comes from purchases or shoppers, so the purchases are sorted once and nothing is joined.
     """
     w = Window.partitionBy("transaction_id").orderBy(F.col("loaded_at").desc())
-    per_id = (purchases.select("transaction_id", "customer_id", "loaded_at")
+    per_id = (deal(purchases.select("transaction_id", "customer_id", "loaded_at"), "transaction_id")
               .withColumn("_pick", F.row_number().over(w))
               .withColumn("_n", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding,
                                                                      Window.unboundedFollowing)))
               .where(F.col("_pick") == 1))
-    dup_tx = (per_id.where(F.col("_n") > 1)
-              .select(F.lit("duplicate_transaction_id").alias("rule"), F.col("transaction_id").alias("key"),
-                      F.col("_n").alias("num_rows")))
-    dup_cust = (shoppers.where(F.col("customer_id").isNotNull())
-                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("num_rows"))
-                .where(F.col("num_rows") > 1)
-                .select(F.lit("duplicate_customer_id").alias("rule"), F.col("customer_id").alias("key"), "num_rows"))
-    null_cust = (shoppers.where(F.col("customer_id").isNull())
-                 .agg(F.count(F.lit(1)).alias("num_rows")).where(F.col("num_rows") > 0)
-                 .select(F.lit("null_customer_key").alias("rule"), F.lit(None).cast("string").alias("key"), "num_rows"))
-    per_customer = (per_id.where(F.col("customer_id").isNotNull())
-                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("num_rows")))
-    orphans = (per_customer.join(shoppers.select("customer_id"), "customer_id", "left_anti")
-               .select(F.lit("orphan_customer_id").alias("rule"), F.col("customer_id").alias("key"), "num_rows"))
-    return dup_tx.unionByName(dup_cust).unionByName(null_cust).unionByName(orphans)
+    counted = lambda key, **n: F.struct(F.col(key).alias("key"), *[
+        n.get(c, F.lit(0)).cast("long").alias(c) for c in ("delivered", "bought", "listed")])
+    bought, repeated = counted("customer_id", bought=F.lit(1)), counted("transaction_id", delivered=F.col("_n"))
+    of_purchases = per_id.select(F.inline(F.when(F.col("_n") > 1, F.array(bought, repeated)).otherwise(F.array(bought))))
+    of_shoppers = shoppers.select(F.inline(F.array(counted("customer_id", listed=F.lit(1)))))
+    per_key = (of_purchases.unionByName(of_shoppers).groupBy("key")
+               .agg(*[F.sum(c).alias(c) for c in ("delivered", "bought", "listed")]))
+    has_key, delivered, listed = F.col("key").isNotNull(), F.col("delivered"), F.col("listed")
+    rules = {"duplicate_transaction_id": (delivered > 0, delivered), "duplicate_customer_id": (has_key & (listed > 1), listed),
+             "null_customer_key": (~has_key & (listed > 0), listed),
+             "orphan_customer_id": (has_key & (listed == 0) & (F.col("bought") > 0), F.col("bought"))}
+    broken = F.array(*[F.when(is_broken, F.struct(F.lit(rule).alias("rule"), "key", n.alias("num_rows")))
+                       for rule, (is_broken, n) in rules.items()])
+    return per_key.select(F.inline(F.filter(broken, lambda x: x.isNotNull())))
 
 
 def table_counts(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
