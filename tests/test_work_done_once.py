@@ -106,6 +106,14 @@ def test_key_rules_shuffle_purchases_once(spark):
     assert found.count() == 7 and _plan(found).count("Exchange hashpartitioning(transaction_id") == 1
 
 
+def test_first_purchases_are_joined_without_holding_all_customers(spark, out_dir):
+    shoppers = spark.createDataFrame([("C1", 30, None, None, dt.date(2024, 1, 1), None)], SHOPPER_SCHEMA)
+    shoppers.write.parquet(f"{out_dir}/shoppers")
+    stats = lifetime.customer_stats(price_purchases(current_purchases(_purchases(spark))))
+    days = lifetime.signup_to_first_purchase(stats, spark.read.parquet(f"{out_dir}/shoppers"))
+    assert [r.days_to_first_order for r in days.collect()] == [5] and "BroadcastHashJoin" not in _plan(days)
+
+
 def test_deliveries_are_not_sorted_before_they_are_shuffled(spark):
     limit = "spark.sql.optimizer.windowGroupLimitThreshold"
     before = spark.conf.get(limit)
