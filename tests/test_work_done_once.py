@@ -114,6 +114,18 @@ def test_first_purchases_are_joined_without_holding_all_customers(spark, out_dir
     assert [r.days_to_first_order for r in days.collect()] == [5] and "BroadcastHashJoin" not in _plan(days)
 
 
+def test_a_first_delivery_is_shuffled_once_on_its_way_to_its_months(spark, out_dir, monkeypatch):
+    plans, write = [], archive.overwrite_partitions
+    monkeypatch.setattr(archive, "overwrite_partitions", lambda df, *args: (plans.append(_plan(df)), write(df, *args)))
+    first = _purchases(spark)
+    moved = first.where("transaction_id = 'T1'").withColumns({"transaction_date": F.lit(dt.date(2024, 5, 2)),
+                                                              "loaded_at": F.lit(dt.datetime(2024, 7, 1))})
+    archive.merge_deliveries(spark, f"{out_dir}/archive", first.unionByName(moved))
+    got = archive.read_archive(spark, f"{out_dir}/archive")
+    assert got.count() == 60 and [r.month for r in got.where("transaction_id = 'T1'").collect()] == ["2024-05"]
+    assert [p.count("Exchange hashpartitioning") for p in plans] == [1]
+
+
 def test_deliveries_are_not_sorted_before_they_are_shuffled(spark):
     limit = "spark.sql.optimizer.windowGroupLimitThreshold"
     before = spark.conf.get(limit)
